@@ -278,3 +278,67 @@ def run_expiry_digest(spark: SparkSession, base: str, as_of=None, expire_period_
     if out_path:
         out.select("email", "subject", "body").write.mode("errorifexists").parquet(out_path)
     return out
+
+
+# ---------------------------------------------------------------- incremental application
+
+def _store_schema(parsed: DataFrame) -> str:
+    types = {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
+    cols = ["id STRING"] + [f"{c} {types[c].upper()}" for c in FIELDS]
+    return ", ".join(cols + ["last_updated TIMESTAMP", "state STRING", "update_action STRING", "applied_at TIMESTAMP"])
+
+
+def read_request_store(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest version of a request table maintained by :func:`apply_snapshot`."""
+    from fleetlens.operators.upsert import latest_version
+
+    store = latest_version(spark, root)
+    return None if store is None else store.drop("applied_at")
+
+
+def apply_snapshot(spark: SparkSession, root: str, snapshot: DataFrame, feed_time) -> bool:
+    """Apply one parsed snapshot to the stored request table under ``root`` and write the result
+    as the next version.  Returns False when a snapshot at or before ``feed_time`` was already
+    applied (nothing is written)."""
+    from fleetlens.operators.upsert import latest_version
+
+    current = latest_version(spark, root)
+    version = 0
+    if current is not None:
+        head = current.agg(F.max("applied_at"), F.count("*")).first()
+        if head[0] is not None and head[0] >= feed_time:
+            return False
+        version = spark.read.parquet(root).select("version").distinct().count()
+    else:
+        current = spark.createDataFrame([], _store_schema(snapshot))
+    t = F.lit(feed_time).cast("timestamp")
+    values = F.struct(*FIELDS)
+    rows = snapshot.select("id", values.alias("v")).distinct()
+    seen = rows.groupBy("id").agg(F.count("*").alias("_n"), F.first("v").alias("v"))
+    cur = current.select("id", F.struct(*FIELDS).alias("old"), "last_updated", "state", "update_action")
+    j = cur.join(seen, "id", "full")
+    stored = F.col("old").isNotNull() | F.col("state").isNotNull()
+    is_seen = F.col("_n") == 1
+    quarantined = F.col("_n") > 1
+    changed = F.lit(False)
+    for c in FIELDS:
+        changed = changed | ~F.col("v")[c].eqNullSafe(F.col("old")[c])
+    new_state = (
+        F.when(is_seen & ~stored, "New")
+        .when(is_seen & (F.col("state") == "Deleted"), "Deleted-New")
+        .when(is_seen & changed, "Updated")
+        .when(stored & F.col("_n").isNull() & (F.col("state") != "Deleted"), "Deleted")
+    )
+    j = j.withColumn("_s", new_state).where(stored | (is_seen & ~quarantined))
+    action = F.when(F.col("_s").isin("Updated", "Deleted-New"),
+                    F.concat(F.col("_s"), F.lit(": Old values: "), _old_values(F.col("old")))).otherwise(F.col("_s"))
+    vals = F.when(F.col("_s").isin("New", "Updated", "Deleted-New"), F.col("v")).otherwise(F.col("old"))
+    out = j.select(
+        "id", *[vals[c].alias(c) for c in FIELDS],
+        F.when(F.col("_s").isNotNull(), t).otherwise(F.col("last_updated")).alias("last_updated"),
+        F.coalesce(F.col("_s"), F.col("state")).alias("state"),
+        F.when(F.col("_s").isNotNull(), action).otherwise(F.col("update_action")).alias("update_action"),
+        t.alias("applied_at"),
+    )
+    out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
+    return True
