@@ -29,10 +29,10 @@ def store_view(
     """
     extra = []
     df = points
-    if cluster:
-        for name, expr in cluster:
-            df = df.withColumn(name, expr)
-        extra = [name for name, _ in cluster]
+    for name, expr in cluster or []:
+        df = df.withColumn(name, expr)
+    extra = [name for name, _ in cluster or []]
+    if cluster or partition:
         df = df.repartition(*(partition or ["machine", "signal", *extra]))
     return df.groupBy("machine", "signal", *extra, "ts").agg(
         F.max(F.struct("written_at", "value")).alias("_cur")

@@ -98,13 +98,19 @@ def run_parameter_daily_mean(spark: SparkSession, base: str) -> DataFrame:
 
 def handler_signals(handlers: DataFrame, machines: DataFrame, dim: DataFrame, handler: str) -> DataFrame:
     """Flagged machines times the handler's distinct parameter names, with the stored signal id
-    and how many dimension rows carry the name."""
-    h = handlers.where(F.col("name") == handler).select(
-        F.col("name").alias("handler"), "signal_type",
-        F.explode(F.array_distinct(F.filter(F.transform("signals", lambda s: s["name"]), lambda n: n.isNotNull()))).alias("param"),
+    and how many dimension rows carry the name.
+
+    The handler's row is read once as a scalar subquery (handler names are unique) and attached to
+    every flagged machine, then its name list is exploded: no join between the two tables.
+    """
+    names = F.array_distinct(F.filter(F.transform("signals", lambda s: s["name"]), lambda n: n.isNotNull()))
+    spec = handlers.where(F.col("name") == handler).select(
+        F.max(F.struct(F.col("signal_type").alias("signal_type"), names.alias("params")))
+    ).scalar()
+    flagged = machines.where(F.col("use_pma_new") == 1).select("machine_nr").distinct()
+    work = flagged.select("machine_nr", spec.alias("h")).where(F.col("h").isNotNull()).select(
+        "machine_nr", F.col("h.signal_type").alias("signal_type"), F.explode("h.params").alias("param")
     )
-    flagged = machines.where(F.col("use_pma_new") == 1).select("machine_nr").distinct().withColumn("handler", F.lit(handler))
-    work = flagged.join(broadcast_if_small(h), "handler")
     counts = broadcast_if_small(dim.groupBy(F.col("name").alias("param")).agg(F.count("*").alias("n_dim_ids")))
     sid = F.concat(F.lit("m"), F.col("machine_nr"), F.lit("."), F.col("signal_type"), F.lit("."), F.col("param"))
     return work.join(counts, "param", "left").select(
