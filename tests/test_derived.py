@@ -2,8 +2,11 @@
 
 import datetime as dt
 import math
+import re
+from zoneinfo import ZoneInfo
 
 import numpy as np
+import pytest
 
 from fleetlens.plans import documents as D
 from fleetlens.plans import facts as FA
@@ -46,28 +49,127 @@ def test_cursor_advance_and_stats(spark, sf001):
     assert all(r["ts"] > dt.datetime(2018, 3, 30) for r in resumed if r["signal_id"] == "m100000.pma.PMA.LASER.FLOW_144")
     stats = FA.run_ingest_stats(spark, sf001, "laser", as_of, days).collect()
     assert sum(r["n_loaded"] for r in stats) == len(ingested)
-    assert sum(r["n_errors"] for r in stats) > 0
+    assert {r["day"]: r["n_errors"] for r in stats if r["n_errors"]} == _expected_ingest_errors(spark, sf001, "laser")
 
 
-def test_store_rows_cover_every_non_null_result(spark, sf001):
-    points, machines = read_table(spark, sf001, "signal_points"), read_table(spark, sf001, "machines")
-    as_of, days = dt.datetime(2018, 4, 12), 42
-    fits = S.sensitivity_fits(points, as_of, days)
+def _wall_status(local, zone_name):
+    """'ok', 'ambiguous' or 'gap' for a wall time in a zone, with the UTC instant when 'ok'."""
+    zone = ZoneInfo(zone_name)
+    early, late = local.replace(tzinfo=zone, fold=0), local.replace(tzinfo=zone, fold=1)
+    if early.utcoffset() != late.utcoffset():
+        back = early.astimezone(dt.timezone.utc).astimezone(zone).replace(tzinfo=None)
+        return ("ambiguous", None) if back == local else ("gap", None)
+    return "ok", early.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _expected_ingest_errors(spark, base, handler):
+    """Rows of the handler's work list dropped for a bad value or wall time, per UTC day."""
+    handlers = {r["name"]: r for r in read_table(spark, base, "fact_handlers").collect()}
+    names = {s["name"] for s in handlers[handler]["signals"] if s["name"] is not None}
+    machines = {r["machine_nr"]: (r["timezone"] or "UTC") for r in read_table(spark, base, "machines").collect()
+                if r["use_pma_new"] == 1}
+    dim_ids = {r["parameter_dim_id"] for r in read_table(spark, base, "parameter_dim").collect() if r["name"] in names}
+    errors = {}
+    for r in read_table(spark, base, "parameter_fact").collect():
+        if r["equipment_nr"] not in machines or r["parameter_dim_id"] not in dim_ids:
+            continue
+        status, utc = _wall_status(r["sample_dt"], machines[r["equipment_nr"]])
+        text = (r["value"] or "").strip()
+        bad_value = not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+        if status != "ok" or bad_value:
+            day = (utc or r["sample_dt"]).date()
+            errors[day] = errors.get(day, 0) + 1
+    return errors
+
+
+def _made_up_rf_points():
+    """Made-up RF series, every 10 minutes over four days: two machines (one unknown to the
+    machine table), a DLPA0 and a DLPA3 channel, their averages, a NULL, a NaN and a rewrite."""
+    t0 = dt.datetime(2018, 3, 1)
+    rows = []
+    for machine, scale in (("100000", 2.0), ("999999", 3.0)):
+        for i in range(4 * 144):
+            ts = t0 + dt.timedelta(minutes=10 * i)
+            x = 10.0 + math.sin(i / 7.0)
+            x4 = 12.0 + math.cos(i / 5.0)
+            rows.append((machine, "DL_RF_SENSORS.DLPA0_REFLECT_PWR_AVERAGE", ts, x, ts))
+            rows.append((machine, "DL_RF_SENSORS.DLPA0123_REFLECT_PWR_AVERAGE", ts, x4, ts))
+            y0 = scale * x + math.sin(i) if i % 50 else None
+            rows.append((machine, "DL_RF_SENSORS.DLPA0_RFGEN1_MODX_REFLECT_PWR{module=1A}", ts, y0, ts))
+            y3 = float("nan") if i % 97 == 0 else 0.5 * x4 + math.cos(i)
+            rows.append((machine, "DL_RF_SENSORS.DLPA3_RFGEN2_MODX_REFLECT_PWR{module=8B}", ts, y3, ts))
+        # a later rewrite of one point replaces it
+        ts = t0 + dt.timedelta(hours=30)
+        rows.append((machine, "DL_RF_SENSORS.DLPA0_RFGEN1_MODX_REFLECT_PWR{module=1A}", ts, 99.0, ts + dt.timedelta(days=1)))
+    return rows
+
+
+def _brute_force_fits(rows, as_of, days_back):
+    latest = {}
+    for m, s, ts, v, w in rows:
+        k = (m, s, ts)
+        if k not in latest or w > latest[k][1]:
+            latest[k] = (v, w)
+    view = {k: v for k, (v, _) in latest.items() if v is not None and not math.isnan(v)}
+    stop = dt.datetime(as_of.year, as_of.month, as_of.day, as_of.hour // 6 * 6)
+    start = stop - dt.timedelta(days=days_back)
+    out = {}
+    raw = sorted({(m, s) for m, s, _ in view if "_RFGEN" in s})
+    a = start + dt.timedelta(hours=24)
+    while a <= stop:
+        for m, s in raw:
+            pa = int(s.split("DLPA")[1][0])
+            pts = [(ts, v) for (mm, ss, ts), v in view.items() if mm == m and ss == s and a - dt.timedelta(hours=24) <= ts <= a]
+            if sum(1 for _, v in pts if v > 1) < 100:
+                continue
+            res = {}
+            for tag, xname in (("", f"DL_RF_SENSORS.DLPA{pa}_REFLECT_PWR_AVERAGE" if pa < 3 else None),
+                               ("_4pa", "DL_RF_SENSORS.DLPA0123_REFLECT_PWR_AVERAGE")):
+                pairs = [(view[(m, xname, ts)], y) for ts, y in pts if xname and (m, xname, ts) in view]
+                xs, ys = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
+                sxy, sxx, syy = float(xs @ ys), float(xs @ xs), float(ys @ ys)
+                res["sens" + tag] = sxy / sxx if pairs and sxx else None
+                if not pairs:
+                    res["r" + tag] = None
+                elif xs.min() == xs.max() and xs.min() != 0:
+                    res["r" + tag] = 0.0
+                else:
+                    res["r" + tag] = sxy * sxy / (sxx * syy) if sxx * syy else None
+                if tag == "":
+                    res["n_pairs"] = len(pairs)
+            out[(m, s, a)] = res
+        a += dt.timedelta(hours=6)
+    return out
+
+
+def test_fits_and_store_rows_on_built_series(spark, sf001):
+    rows = _made_up_rf_points()
+    pts = spark.createDataFrame(rows, "machine string, signal string, ts timestamp, value double, written_at timestamp")
+    machines = read_table(spark, sf001, "machines")
+    as_of, days = dt.datetime(2018, 3, 5, 3), 4
+    fits = S.sensitivity_fits(pts, as_of, days)
+    expected_fits = _brute_force_fits(rows, as_of, days)
+    got = {(f["machine"], f["signal"], f["anchor"]): f for f in fits.collect()}
+    assert set(got) == set(expected_fits) and len(got) > 0
+    for k, e in expected_fits.items():
+        for col, v in e.items():
+            assert got[k][col] == (None if v is None else pytest.approx(v, rel=1e-9)), (k, col)
     var = S.sensitivity_variation(fits, S.safety_start_of(as_of, days))
-    rows = S.sensitivity_store_rows(fits, var, machines).collect()
+    out = S.sensitivity_store_rows(fits, var, machines).collect()
     known = {r["machine_nr"]: r["source_nr"] for r in machines.collect()}
     vmap = {(r["machine"], r["signal"], r["anchor"]): r["variation"] for r in var.collect()}
     expected = set()
-    for f in fits.collect():
-        if f["machine"] not in known:
+    for (m, s, a), e in expected_fits.items():
+        if m not in known:
             continue
-        prefix = f"s{known[f['machine']]}.{f['signal']}"
+        prefix = f"s{known[m]}.{s}"
         for col, suffix in (("sens", "_Sens"), ("sens_4pa", "_Sens_4PA"), ("r", "_R"), ("r_4pa", "_R_4PA")):
-            if f[col] is not None:
-                expected.add((prefix.replace("REFLECT_PWR", "REFLECT_PWR" + suffix), f["anchor"]))
-        if vmap.get((f["machine"], f["signal"], f["anchor"])) is not None:
-            expected.add((prefix.replace("REFLECT_PWR", "REFLECT_PWR_Sens_VAR"), f["anchor"]))
-    assert {(r["name"], r["ts"]) for r in rows} == expected and len(rows) == len(expected) > 0
+            if e[col] is not None:
+                expected.add((prefix.replace("REFLECT_PWR", "REFLECT_PWR" + suffix), a))
+        if vmap.get((m, s, a)) is not None:
+            expected.add((prefix.replace("REFLECT_PWR", "REFLECT_PWR_Sens_VAR"), a))
+    assert {(r["name"], r["ts"]) for r in out} == expected and len(out) == len(expected) > 0
+    assert any("_Sens_VAR" in r["name"] for r in out)
 
 
 def test_fleet_latest_picks_latest_non_null(spark, sf001):
@@ -110,3 +212,11 @@ def test_approx_quantiles_and_distinct_counts(spark, odd):
     assert set(approx) == set(exact)
     for k, s in exact.items():
         assert abs(approx[k] - len(s)) <= 0.05 * len(s)
+
+
+def test_ingest_errors_on_odd_rows(spark, odd):
+    handler = sorted(r["name"] for r in read_table(spark, odd, "fact_handlers").collect() if r["name"])[0]
+    as_of = dt.datetime(2018, 4, 14)
+    stats = FA.run_ingest_stats(spark, odd, handler, as_of, 60).collect()
+    assert {r["day"]: r["n_errors"] for r in stats if r["n_errors"]} == _expected_ingest_errors(spark, odd, handler)
+    assert sum(r["n_loaded"] for r in stats) == FA.run_fact_ingest(spark, odd, handler, as_of, 60).count()
