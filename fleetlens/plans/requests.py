@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import lit_ts
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import read_table
 
@@ -114,23 +115,50 @@ FROM r
 
 # ---------------------------------------------------------------- sync
 
-def snapshot_events(parsed: DataFrame) -> DataFrame:
+# A stored table enters the fold as a snapshot taken before every real one (its deleted rows are
+# then marked absent just after it), so later snapshots see it exactly as an earlier sync left it.
+STORED_AT = "0001-01-01 00:00:00"
+STORED_DELETED_AT = "0001-01-01 00:00:01"
+
+
+def snapshot_events(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One event per (snapshot, id): 'S' seen with its values, 'Q' differing copies, and 'A' when
-    an id seen or quarantined in one snapshot is missing from the next."""
-    values = F.struct(*FIELDS)
-    distinct_rows = parsed.select("feed_time", "id", values.alias("v")).distinct()
-    seen = distinct_rows.groupBy("feed_time", "id").agg(F.count("*").alias("_n"), F.first("v").alias("v")).select(
-        "feed_time", "id", F.when(F.col("_n") == 1, "S").otherwise("Q").alias("kind"),
-        F.when(F.col("_n") == 1, F.col("v")).alias("v"),
+    an id seen or quarantined in one snapshot is missing from the next.  With ``stored`` (a
+    request table) its rows are seen at ``STORED_AT`` and its deleted rows absent right after.
+
+    The rows are shuffled once, by id; everything after that (copies per snapshot, the next
+    sighting of the id, the events) runs inside those partitions, and so does the fold that reads
+    the events.  Only the distinct snapshot times, a small table, are broadcast.
+    """
+    rows = parsed.select("feed_time", "id", F.struct(*FIELDS).alias("v"), F.lit(False).alias("_deleted"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(
+            F.lit(STORED_AT).cast("timestamp").alias("feed_time"), "id",
+            F.struct(*[F.col(c).cast(rows.schema["v"].dataType[c].dataType).alias(c) for c in FIELDS]).alias("v"),
+            (F.col("state") == "Deleted").alias("_deleted"),
+        ))
+    snaps = rows.select("feed_time").distinct()
+    nxt = broadcast_if_small(snaps.select("feed_time", F.lead("feed_time").over(Window.orderBy("feed_time")).alias("next_time")))
+    copies = rows.repartition("id").groupBy("feed_time", "id").agg(
+        F.collect_set("v").alias("_vs"), F.max("_deleted").alias("_deleted"))
+    w = Window.partitionBy("id").orderBy("feed_time")
+    seen = copies.join(nxt, "feed_time").select(
+        "feed_time", "id", "next_time", "_deleted", "_vs", F.lead("feed_time").over(w).alias("_next_seen"),
     )
-    snaps = parsed.select("feed_time").distinct()
-    nxt = snaps.select("feed_time", F.lead("feed_time").over(Window.orderBy("feed_time")).alias("next_time"))
-    follow = seen.join(F.broadcast(nxt), "feed_time").where(F.col("next_time").isNotNull())
-    present = seen.select(F.col("feed_time").alias("next_time"), "id")
-    absent = follow.join(present, ["next_time", "id"], "left_anti").select(
-        F.col("next_time").alias("feed_time"), "id", F.lit("A").alias("kind"), F.lit(None).cast(seen.schema["v"].dataType).alias("v")
+    gone = F.col("next_time").isNotNull() & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("next_time")))
+    no_values = F.lit(None).cast(rows.schema["v"].dataType)
+
+    def event(t, kind, v):
+        return F.struct(t.alias("feed_time"), kind.alias("kind"), v.alias("v"))
+
+    one = F.size("_vs") == 1
+    events = F.array(
+        event(F.col("feed_time"), F.when(one, "S").otherwise("Q"), F.when(one, F.col("_vs")[0]).otherwise(no_values)),
+        F.when(gone, event(F.col("next_time"), F.lit("A"), no_values)),
+        F.when(F.col("_deleted"), event(F.lit(STORED_DELETED_AT).cast("timestamp"), F.lit("A"), no_values)),
     )
-    return seen.unionByName(absent)
+    return seen.select("id", F.explode(events).alias("_e")).where(F.col("_e").isNotNull()).select(
+        F.col("_e.feed_time").alias("feed_time"), "id", F.col("_e.kind").alias("kind"), F.col("_e.v").alias("v"))
 
 
 def _old_values(v: Column) -> Column:
@@ -170,14 +198,29 @@ def sync_changes(events: DataFrame) -> DataFrame:
     return out.select("feed_time", "id", "state", vals.alias("v"), action.alias("update_action"))
 
 
-def request_sync(feed: DataFrame) -> DataFrame:
-    """The stored request table after applying every snapshot in time order."""
-    changes = sync_changes(snapshot_events(request_parse(feed)))
+STORE_COLUMNS = ["id", *FIELDS, "last_updated", "state", "update_action"]
+
+
+def sync_parsed(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The request table after applying the parsed snapshots in time order to ``stored`` (an
+    earlier result of this function; None for an empty table)."""
+    changes = sync_changes(snapshot_events(parsed, stored))
+    if stored is not None:
+        changes = changes.where(F.col("feed_time") > F.lit(STORED_DELETED_AT).cast("timestamp"))
     last = changes.groupBy("id").agg(F.max_by(F.struct("feed_time", "state", "v", "update_action"), "feed_time").alias("_l"))
-    return last.select(
+    out = last.select(
         "id", *[F.col("_l.v")[c].alias(c) for c in FIELDS],
         F.col("_l.feed_time").alias("last_updated"), F.col("_l.state").alias("state"), F.col("_l.update_action").alias("update_action"),
     )
+    if stored is None:
+        return out
+    untouched = stored.select(*STORE_COLUMNS).join(out.select("id"), "id", "left_anti")
+    return out.unionByName(untouched.select(*[F.col(c).cast(out.schema[c].dataType) for c in STORE_COLUMNS]))
+
+
+def request_sync(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The stored request table after applying every snapshot of the feed in time order."""
+    return sync_parsed(request_parse(feed), stored)
 
 
 def run_request_sync(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
@@ -282,63 +325,33 @@ def run_expiry_digest(spark: SparkSession, base: str, as_of=None, expire_period_
 
 # ---------------------------------------------------------------- incremental application
 
-def _store_schema(parsed: DataFrame) -> str:
-    types = {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
-    cols = ["id STRING"] + [f"{c} {types[c].upper()}" for c in FIELDS]
-    return ", ".join(cols + ["last_updated TIMESTAMP", "state STRING", "update_action STRING", "applied_at TIMESTAMP"])
-
-
 def read_request_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest version of a request table maintained by :func:`apply_snapshot`."""
+    """Latest version of a request table maintained by :func:`apply_snapshots`."""
     from fleetlens.operators.upsert import latest_version
 
     store = latest_version(spark, root)
     return None if store is None else store.drop("applied_at")
 
 
-def apply_snapshot(spark: SparkSession, root: str, snapshot: DataFrame, feed_time) -> bool:
-    """Apply one parsed snapshot to the stored request table under ``root`` and write the result
-    as the next version.  Returns False when a snapshot at or before ``feed_time`` was already
-    applied (nothing is written)."""
-    from fleetlens.operators.upsert import latest_version
+def apply_snapshots(spark: SparkSession, root: str, parsed: DataFrame, version: int) -> bool:
+    """Apply the parsed snapshots that are newer than the last applied one to the request table
+    under ``root`` in one fold, and write the result as ``version``.
+
+    ``applied_at`` records the newest snapshot applied, so snapshots delivered again (or a batch
+    retried after its version was written) are skipped.  Returns False when nothing was newer.
+    """
+    from fleetlens.operators.upsert import latest_version, write_version
 
     current = latest_version(spark, root)
-    version = 0
+    stored = None
     if current is not None:
-        head = current.agg(F.max("applied_at"), F.count("*")).first()
-        if head[0] is not None and head[0] >= feed_time:
-            return False
-        version = spark.read.parquet(root).select("version").distinct().count()
-    else:
-        current = spark.createDataFrame([], _store_schema(snapshot))
-    t = F.lit(feed_time).cast("timestamp")
-    values = F.struct(*FIELDS)
-    rows = snapshot.select("id", values.alias("v")).distinct()
-    seen = rows.groupBy("id").agg(F.count("*").alias("_n"), F.first("v").alias("v"))
-    cur = current.select("id", F.struct(*FIELDS).alias("old"), "last_updated", "state", "update_action")
-    j = cur.join(seen, "id", "full")
-    stored = F.col("old").isNotNull() | F.col("state").isNotNull()
-    is_seen = F.col("_n") == 1
-    quarantined = F.col("_n") > 1
-    changed = F.lit(False)
-    for c in FIELDS:
-        changed = changed | ~F.col("v")[c].eqNullSafe(F.col("old")[c])
-    new_state = (
-        F.when(is_seen & ~stored, "New")
-        .when(is_seen & (F.col("state") == "Deleted"), "Deleted-New")
-        .when(is_seen & changed, "Updated")
-        .when(stored & F.col("_n").isNull() & (F.col("state") != "Deleted"), "Deleted")
-    )
-    j = j.withColumn("_s", new_state).where(stored | (is_seen & ~quarantined))
-    action = F.when(F.col("_s").isin("Updated", "Deleted-New"),
-                    F.concat(F.col("_s"), F.lit(": Old values: "), _old_values(F.col("old")))).otherwise(F.col("_s"))
-    vals = F.when(F.col("_s").isin("New", "Updated", "Deleted-New"), F.col("v")).otherwise(F.col("old"))
-    out = j.select(
-        "id", *[vals[c].alias(c) for c in FIELDS],
-        F.when(F.col("_s").isNotNull(), t).otherwise(F.col("last_updated")).alias("last_updated"),
-        F.coalesce(F.col("_s"), F.col("state")).alias("state"),
-        F.when(F.col("_s").isNotNull(), action).otherwise(F.col("update_action")).alias("update_action"),
-        t.alias("applied_at"),
-    )
-    out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
+        done = current.agg(F.max("applied_at")).first()[0]
+        if done is not None:
+            parsed = parsed.where(F.col("feed_time") > F.lit(done).cast("timestamp"))
+        stored = current.drop("applied_at")
+    newest = parsed.agg(F.max("feed_time")).first()[0]
+    if newest is None:
+        return False
+    out = sync_parsed(parsed, stored).withColumn("applied_at", F.lit(newest).cast("timestamp"))
+    write_version(out, root, version)
     return True

@@ -73,6 +73,33 @@ def test_sync_matches_sequential_fold(spark, request, which):
         assert row["n_deleted"] == kinds.count("Deleted") and row["n_readded"] == kinds.count("Deleted-New")
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("split", [1, 5])
+def test_sync_seeded_with_stored_table_equals_whole_sync(spark, request, which, split):
+    base = request.getfixturevalue(which)
+    feed = R._feed(spark, base)
+    times = sorted(r[0] for r in feed.select("feed_time").distinct().collect())
+    cut = times[split - 1]
+    early = R.request_sync(feed.where(feed.feed_time <= cut))
+    seeded = R.request_sync(feed.where(feed.feed_time > cut), stored=early)
+    got = {r["id"]: r.asDict() for r in seeded.collect()}
+    assert got == {r["id"]: r.asDict() for r in R.request_sync(feed).collect()}
+
+
+def test_apply_snapshots_in_batches_equals_whole_sync(spark, odd, scratch):
+    parsed = R.request_parse(R._feed(spark, odd)).persist()
+    times = sorted(r[0] for r in parsed.select("feed_time").distinct().collect())
+    root = os.path.join(scratch, "requests")
+    groups = [times[:3], times[3:4], times[4:]]
+    for version, group in enumerate(groups):
+        assert R.apply_snapshots(spark, root, parsed.where(parsed.feed_time.isin(group)), version)
+    # delivering an applied snapshot again changes nothing
+    assert not R.apply_snapshots(spark, root, parsed.where(parsed.feed_time == times[0]), len(groups))
+    got = {r["id"]: r.asDict() for r in R.read_request_store(spark, root).collect()}
+    exp = {r["id"]: r.asDict() for r in R.request_sync(R._feed(spark, odd)).collect()}
+    assert got == exp
+
+
 def test_digest_and_recipients(spark, sf001):
     feed = R._feed(spark, sf001)
     store = R.request_sync(feed)
