@@ -26,6 +26,7 @@ from fleetlens.sources.tables import read_table
 G_US = SIX_HOURS * 1_000_000
 DAY_US = 86_400 * 1_000_000
 SECOND_US = 1_000_000
+HOUR_US = 3_600 * 1_000_000
 MIN_HOURS = 7
 # (pulse window in giga-pulses, minimum pulse spread inside the window)
 FILL_RATE_CONDITIONS = [(5, 2), (10, 7), (20, 15)]
@@ -203,13 +204,16 @@ def approx_median_24h_6h(points: DataFrame, as_of, days_back: int = 5, k: int =
     r = ts_us - p * G_US
     gap = (r > 0) & (r < SECOND_US)
     piece = F.when(r == 0, p - 1).otherwise(p)
+    # clock hours of a piece as bits: bit i is hour piece*6 + i (i = 0..6, the last one only for
+    # a point exactly on the closing grid instant)
+    hour_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.floor(ts_us / HOUR_US) - piece * 6).cast("int"))
     pieces = pts.select(
-        "machine", "signal", "value", hour_of("ts").alias("hour"),
+        "machine", "signal", "value", hour_bit.alias("hour_bit"),
         gap.alias("gap"), piece.alias("piece"),
     ).groupBy("machine", "signal", "gap", "piece").agg(
         F.kll_sketch_agg_double("value", k).alias("sketch"),
         F.count("*").alias("n"),
-        F.collect_set("hour").alias("hours"),
+        F.bit_or("hour_bit").alias("hours"),
     )
     # closed piece P serves anchors P+1..P+4, gap piece P serves anchors P+1..P+3
     span = F.when(F.col("gap"), 3).otherwise(4)
@@ -217,10 +221,13 @@ def approx_median_24h_6h(points: DataFrame, as_of, days_back: int = 5, k: int =
     per_anchor = pieces.select("*", F.explode(anchors).alias("_a")).where(
         (F.col("_a") * G_US >= first) & (F.col("_a") * G_US <= last)
     )
+    # the window of anchor A spans hours (A-4)*6 .. A*6: a piece's bits move up by 6 per piece
+    # it lies after the window's first one
+    window_bits = F.call_function("shiftleft", F.col("hours"), ((F.col("piece") - F.col("_a") + 4) * 6).cast("int"))
     merged = per_anchor.groupBy("machine", "signal", "_a").agg(
         F.kll_merge_agg_double("sketch").alias("sketch"),
         F.sum("n").alias("n_points"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("hours")))).cast("bigint").alias("n_hours"),
+        F.bit_count(F.bit_or(window_bits)).cast("bigint").alias("n_hours"),
     )
     return merged.where(F.col("n_hours") >= MIN_HOURS).select(
         "machine", "signal", F.timestamp_micros(F.col("_a") * G_US).alias("anchor"),
