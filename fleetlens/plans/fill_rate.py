@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import SIX_HOURS, data_clock, hour_of, lit_ts
+from fleetlens.operators.lineage import materialize
 from fleetlens.operators.joins import broadcast_if_small, interval_join
 from fleetlens.operators.store import store_view, usable
 from fleetlens.plans.oracle import USABLE
@@ -537,60 +538,64 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
     Per collector interval: the fill level inside the interval, its 24-hour medians and those of
     the pulse counter on the interval's own anchor grid (counted back from the interval end,
     four per whole day), the pulse counts interpolated onto the level medians, and the trailing
-    fill rates.  Each stage keeps only its save horizon: level after ``as_of - (days_back + 1)``,
-    medians after ``as_of - (days_back + 2)``, rates after ``as_of - (days_back + 1)`` days, never
-    before the interval start.  Names carry the machine's ``s<source_nr>.`` prefix.
+    fill rates.  Every stage reads the whole interval; only intervals with level data after the
+    level horizon are processed, and each stage saves only its horizon: level after
+    ``as_of - (days_back + 1)``, medians after ``as_of - (days_back + 2)``, rates after
+    ``as_of - (days_back + 1)`` days, never before the interval start.  Names carry the
+    machine's ``s<source_nr>.`` prefix.
+
+    The intervals (one row per collector) and the interval levels are materialised once, since
+    every later stage reads them; the point side of each interval join is never shuffled.
     """
     fr = broadcast_if_small(fill_rate_machines(machines))
-    intervals = collector_intervals(swaps, machines, as_of, days_back).join(
+    intervals = materialize(collector_intervals(swaps, machines, as_of, days_back).join(
         fr.select(F.col("machine_nr").alias("machine"), "source_nr"), "machine"
-    )
-    iv = intervals.select("machine", "seq", "start_ts", "end_ts", "source_nr")
+    ).select("machine", "seq", "start_ts", "end_ts", "source_nr"))
     level_horizon = F.greatest(lit_ts(as_of) - F.make_interval(days=F.lit(days_back + 1)), F.col("start_ts"))
-    levels = interval_join(fill_level(points, as_of, None).select("machine", "ts", "level"), iv).where(
-        F.col("ts") > level_horizon
-    )
+    levels = materialize(interval_join(fill_level(points, as_of, None).select("machine", "ts", "level"), intervals).select(
+        "machine", "seq", "ts", "level", (F.col("ts") > level_horizon).alias("fresh")))
+    active = broadcast_if_small(levels.where("fresh").select("machine", "seq").distinct())
+    iv = intervals.join(active, ["machine", "seq"], "left_semi")
     # anchors of an interval: back from floor6h(end), 4 per whole day of the interval
     end_us = F.floor(F.unix_micros("end_ts") / G_US) * G_US
     whole_days = F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / DAY_US)
-    grid = iv.select("machine", "seq", end_us.alias("_last"), (end_us - (whole_days * 4 - 1) * G_US).alias("_first"),
-                     "start_ts", "end_ts", "source_nr").where(whole_days >= 1)
+    grid = broadcast_if_small(iv.select("machine", "seq", end_us.alias("_last"), (end_us - (whole_days * 4 - 1) * G_US).alias("_first"))
+                              .where(whole_days >= 1))
     lvl = levels.select("machine", "seq", "ts", F.col("level").alias("value")).join(grid, ["machine", "seq"])
-    pulse_pts = usable(store_view(points.where(F.col("signal") == PULSE_COUNT))).select("machine", "ts", "value")
-    pls = interval_join(pulse_pts, iv).select("machine", "seq", "ts", "value").join(grid, ["machine", "seq"])
+    pulse_pts = usable(store_view(points.where((F.col("signal") == PULSE_COUNT) & (F.col("ts") <= lit_ts(as_of)))))
+    pls = interval_join(pulse_pts.select("machine", "ts", "value"), iv.select("machine", "seq", "start_ts", "end_ts")).select(
+        "machine", "seq", "ts", "value").join(grid, ["machine", "seq"])
 
     def medians(df):
         ts_us = F.unix_micros("ts")
-        ex = df.select("machine", "seq", "value", hour_of("ts").alias("_hour"), "start_ts", "source_nr",
+        ex = df.select("machine", "seq", "value", hour_of("ts").alias("_hour"),
                        F.explode(_window_anchors(ts_us, F.col("_first"), F.col("_last"))).alias("_a"))
-        agg = ex.groupBy("machine", "seq", "start_ts", "source_nr", "_a").agg(
-            F.median("value").alias("value"), F.count_distinct("_hour").alias("_h"))
-        return agg.where(F.col("_h") >= MIN_HOURS).select(
-            "machine", "seq", "start_ts", "source_nr", F.timestamp_micros("_a").alias("ts"), "value")
+        agg = ex.groupBy("machine", "seq", "_a").agg(F.median("value").alias("value"), F.count_distinct("_hour").alias("_h"))
+        return agg.where(F.col("_h") >= MIN_HOURS).select("machine", "seq", F.timestamp_micros("_a").alias("ts"), "value")
 
     level_med = medians(lvl)
     pulse_med = medians(pls)
-    interp = interpolate_onto(level_med.select("machine", "seq", "ts", "value"),
-                              pulse_med.select("machine", "seq", "ts", "value"), ["machine", "seq"])
-    rates = trailing_fill_rate(interp, ["machine", "seq"]).join(iv.select("machine", "seq", "start_ts", "source_nr"),
-                                                                ["machine", "seq"])
-    med_horizon = F.greatest(lit_ts(as_of) - F.make_interval(days=F.lit(days_back + 2)), F.col("start_ts"))
-    rate_horizon = F.greatest(lit_ts(as_of) - F.make_interval(days=F.lit(days_back + 1)), F.col("start_ts"))
-    prefix = F.concat(F.lit("s"), F.col("source_nr"), F.lit("."))
-    rows = [
-        levels.select("machine", F.concat(prefix, F.lit(FILL_LEVEL_SIGNAL)).alias("signal"), "ts", F.col("level").alias("value")),
-        level_med.where(F.col("ts") > med_horizon).select(
-            "machine", F.concat(prefix, F.lit(FILL_LEVEL_MEDIAN_SIGNAL)).alias("signal"), "ts", "value"),
-        pulse_med.where(F.col("ts") > med_horizon).select(
-            "machine", F.concat(prefix, F.lit(PULSE_MEDIAN_SIGNAL)).alias("signal"), "ts", "value"),
-        rates.where((F.col("ts") > rate_horizon) & F.col("fill_rate").isNotNull()).select(
-            "machine", F.concat(prefix, F.lit("VDR_BUCKET._FillRate_"), F.col("gp_window").cast("string"), F.lit("Gp")).alias("signal"),
-            "ts", F.col("fill_rate").alias("value")),
+    interp = interpolate_onto(level_med, pulse_med, ["machine", "seq"])
+    rates = trailing_fill_rate(interp, ["machine", "seq"])
+    names = intervals.select("machine", "seq", "start_ts", F.concat(F.lit("s"), F.col("source_nr"), F.lit(".")).alias("_prefix"))
+    stages = [
+        levels.where("fresh").select("machine", "seq", "ts", F.col("level").alias("value"),
+                                     F.lit(FILL_LEVEL_SIGNAL).alias("_name"), F.lit(days_back + 1).alias("_days")),
+        level_med.select("*", F.lit(FILL_LEVEL_MEDIAN_SIGNAL).alias("_name"), F.lit(days_back + 2).alias("_days")),
+        pulse_med.select("*", F.lit(PULSE_MEDIAN_SIGNAL).alias("_name"), F.lit(days_back + 2).alias("_days")),
+        rates.where(F.col("fill_rate").isNotNull()).select(
+            "machine", "seq", "ts", F.col("fill_rate").alias("value"),
+            F.concat(F.lit("VDR_BUCKET._FillRate_"), F.col("gp_window").cast("string"), F.lit("Gp")).alias("_name"),
+            F.lit(days_back + 1).alias("_days")),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    out = stages[0]
+    for stage in stages[1:]:
+        out = out.unionByName(stage)
+    # each stage saves after its horizon, never before the interval start; one join attaches the
+    # interval start and the name prefix
+    horizon = F.greatest(lit_ts(as_of) - F.make_interval(days=F.col("_days")), F.col("start_ts"))
+    return out.join(broadcast_if_small(names), ["machine", "seq"]).where(F.col("ts") > horizon).select(
+        "machine", F.concat("_prefix", "_name").alias("signal"), "ts", "value")
 
 
 def run_bucket_fill_rate(spark: SparkSession, base: str, as_of=None, days_back: int | None = None,
