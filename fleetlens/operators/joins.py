@@ -44,9 +44,14 @@ def interval_join(
             "inner",
         ).drop("_ikey")
         return joined
-    days = intervals.withColumn(
-        "_day", F.explode(F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end))))
-    )
+    # clamp each interval to the days the points cover, so an open interval (from the epoch, or
+    # one without an end in sight) is not spread over decades of empty days
+    lo, hi = points.agg(F.min(ts), F.max(ts)).first()
+    if lo is None:
+        return points.join(intervals.withColumnRenamed(key, "_ikey"), F.lit(False), "inner").drop("_ikey")
+    first = F.to_date(F.greatest(F.col(start), F.lit(lo).cast("timestamp")))
+    last = F.to_date(F.least(F.col(end), F.lit(hi).cast("timestamp")))
+    days = intervals.withColumn("_day", F.explode(F.when(first <= last, F.sequence(first, last))))
     pts = points.withColumn("_day", F.to_date(F.col(ts)))
     joined = pts.join(days, cond_cols + ["_day"], "inner").where(
         (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
