@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import lit_ts
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.lineage import materialize
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import CURSOR, empty, read_table
 
@@ -177,14 +178,16 @@ def _bounds(as_of, days_back):
 
 
 def fact_ingest(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines: DataFrame, handler: str,
-                as_of, days_back: int | None = None, cursor: DataFrame | None = None) -> DataFrame:
+                as_of, days_back: int | None = None, cursor: DataFrame | None = None,
+                work: DataFrame | None = None) -> DataFrame:
     """Fact rows newer than each signal's cursor and not after ``as_of``, one per (signal, ts).
 
     The cursor defaults to ``as_of - days_back`` days, else 7 days.  Ambiguous and gap wall times
     and non-numeric values are dropped (see :func:`ingest_stats`); differing copies of a
-    (signal, ts) keep the largest value.
+    (signal, ts) keep the largest value.  ``work`` is the handler's work list when the caller
+    already has it.
     """
-    work = handler_signals(handlers, machines, dim, handler)
+    work = handler_signals(handlers, machines, dim, handler) if work is None else work
     lower = _bounds(as_of, days_back)
     rows = selected_rows(facts, dim, work, machines, local_from=_scan_from(as_of, days_back, cursor),
                          local_to=_as_dt(as_of) + dt.timedelta(days=1))
@@ -230,10 +233,10 @@ def fact_cursor_advance(ingested: DataFrame, work: DataFrame, cursor: DataFrame
 
 
 def ingest_stats(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines: DataFrame, handler: str,
-                 ingested: DataFrame, seconds: float | None = None) -> DataFrame:
+                 ingested: DataFrame, seconds: float | None = None, work: DataFrame | None = None) -> DataFrame:
     """Per UTC day: rows loaded and rows dropped for an unparseable value or an ambiguous or
     nonexistent wall time (all selected rows, before the cursor filter)."""
-    work = handler_signals(handlers, machines, dim, handler)
+    work = handler_signals(handlers, machines, dim, handler) if work is None else work
     rows = selected_rows(facts, dim, work, machines)
     day = F.coalesce(F.to_date("ts"), F.to_date(F.col("sample_dt").cast("timestamp")))
     errors = rows.where((F.col("status") != "ok") | F.col("v").isNull()).groupBy(day.alias("day")).agg(
@@ -268,18 +271,26 @@ def run_fact_ingest(spark: SparkSession, base: str, handler: str | None = None,
     return fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor)
 
 
+def work_list(handlers: DataFrame, machines: DataFrame, dim: DataFrame, handler: str) -> DataFrame:
+    """The handler's work list computed once for all stages of a run (it is configuration sized:
+    flagged machines times the handler's parameter names)."""
+    return materialize(handler_signals(handlers, machines, dim, handler))
+
+
 def run_fact_cursor_advance(spark: SparkSession, base: str, handler: str | None = None, as_of=None,
                             days_back: int | None = None, cursor: DataFrame | None = None) -> DataFrame:
     facts, dim, handlers, machines, handler, as_of, days_back = _params(spark, base, handler, as_of, days_back)
-    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor)
-    return fact_cursor_advance(ingested, handler_signals(handlers, machines, dim, handler), cursor)
+    work = work_list(handlers, machines, dim, handler)
+    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor, work)
+    return fact_cursor_advance(ingested, work, cursor)
 
 
 def run_ingest_stats(spark: SparkSession, base: str, handler: str | None = None, as_of=None,
                      days_back: int | None = None) -> DataFrame:
     facts, dim, handlers, machines, handler, as_of, days_back = _params(spark, base, handler, as_of, days_back)
-    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back)
-    return ingest_stats(facts, dim, handlers, machines, handler, ingested)
+    work = work_list(handlers, machines, dim, handler)
+    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, work=work)
+    return ingest_stats(facts, dim, handlers, machines, handler, ingested, work=work)
 
 
 def ingest_run(spark: SparkSession, base: str, state_root: str, handler: str, as_of, days_back: int | None = None) -> DataFrame:
@@ -297,12 +308,13 @@ def ingest_run(spark: SparkSession, base: str, state_root: str, handler: str, as
     facts, dim, handlers, machines = _load(spark, base, "parameter_fact", "parameter_dim", "fact_handlers", "machines")
     root = state_root.rstrip("/")
     cursor = latest_version(spark, f"{root}/cursor")
-    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor).persist()
+    work = work_list(handlers, machines, dim, handler)
+    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor, work).persist()
     write_points(ingested.select("machine", F.col("signal_id").alias("signal"), "ts", "value"), f"{root}/store")
     versions = spark.read.parquet(f"{root}/cursor").select("version").distinct().count() if cursor is not None else 0
-    new_cursor = fact_cursor_advance(ingested, handler_signals(handlers, machines, dim, handler), cursor)
+    new_cursor = fact_cursor_advance(ingested, work, cursor)
     write_version(new_cursor, f"{root}/cursor", versions + 1)
-    stats = ingest_stats(facts, dim, handlers, machines, handler, ingested, time.monotonic() - started)
+    stats = ingest_stats(facts, dim, handlers, machines, handler, ingested, time.monotonic() - started, work)
     stats.write.mode("append").parquet(f"{root}/ingest_stats")
     ingested.unpersist()
     return new_cursor
