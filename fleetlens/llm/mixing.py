@@ -149,3 +149,9 @@ def run_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order in which training reads all documents, sources tempered towards small ones."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source")
     return mix_sources(docs, "doc_id", "source")
+
+
+def in_mix_order(df: DataFrame, id_col: str, source_col: str, weights: dict[str | None, float] | None = None) -> DataFrame:
+    """``df`` with its rows in the order of the mix, so files written from it are read at the target weights."""
+    placed = mix_sources(df, id_col, source_col, weights)
+    return placed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*df.columns)
