@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +100,19 @@ SPAN = "struct<kind:string,start:long,end:long>"
 SEEN = "struct<context:string,value:string,kind:string,start:long,end:long>"
 
 
-def _scan(frames):
-    for frame in frames:
-        known = [find_formats(t or "") for t in frame["text"]]
-        seen = [list(candidates(t or "", spans)) for t, spans in zip(frame["text"], known)]
-        yield pd.DataFrame({"id": frame["id"], "row": frame["row"], "spans": known, "seen": seen})
+ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+ARROW_SEEN = pa.struct([("context", pa.string()), ("value", pa.string()), *ARROW_SPAN])
+
+
+def _scan(batches):
+    for batch in batches:
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        known = [find_formats(t) for t in texts]
+        seen = [list(candidates(t, spans)) for t, spans in zip(texts, known)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("row"), pa.array(known, pa.list_(ARROW_SPAN)), pa.array(seen, pa.list_(ARROW_SEEN))],
+            ["id", "row", "spans", "seen"],
+        )
 
 
 def trusted_contexts(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -143,7 +151,7 @@ def find_personal_data(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     empty result; other columns are ignored.
     """
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text"))
-    scanned = saved(rows.mapInPandas(_scan, f"id long, row long, spans array<{SPAN}>, seen array<{SEEN}>"))
+    scanned = saved(rows.mapInArrow(_scan, f"id long, row long, spans array<{SPAN}>, seen array<{SEEN}>"))
     seen = scanned.select("id", "row", F.inline("seen"))
     contexts = trusted_contexts(seen)
     best = contexts.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("found"))
