@@ -22,6 +22,8 @@ LENGTH = 100
 GRAM = 24
 #: Windows that can share an anchor: those that contain its gram.
 REACH = LENGTH - GRAM
+#: Fragments that a task remembers so as not to send them again.
+MOST_SENT = 200_000
 PRIMES = [np.uint64(p) for p in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)]
 HIGH = np.uint64(0xFFFFFFFF00000000)
 LOW = np.uint64(0xFFFFFFFF)
@@ -108,11 +110,22 @@ def unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fragments(batches):
+    """Fragments of each text, without those that an earlier text of the same task had."""
+    sent: set[tuple[int, bytes]] = set()
     for batch in batches:
         for key, row, text, hashes, places in zip(*(batch.column(i).to_pylist() for i in range(5))):
             places = np.array(places, np.int64)
             _, first, last = unpack(places)
             parts = [text[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())]
+            new = []
+            for i in np.argsort(places).tolist():
+                known = int(places[i] >> 7 & 127), parts[i]
+                if known not in sent:
+                    sent.add(known)
+                    new.append(i)
+            if len(sent) > MOST_SENT:
+                sent.clear()
+            places, parts, hashes = places[new], [parts[i] for i in new], [hashes[i] for i in new]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(parts), key)), pa.array(np.full(len(parts), row)), pa.array(hashes, pa.int64()),
                  pa.array(places), pa.array(places >> 7 & 127), pa.array(parts, pa.binary())],
@@ -199,13 +212,14 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     lists = found.join(repeated, "hash").groupBy("key", "row").agg(F.collect_list(F.struct("hash", "place")).alias("all"))
     lists = lists.select("key", "row", F.col("all.hash").alias("hashes"), F.col("all.place").alias("places"))
-    fragments = docs.join(lists, ["key", "row"]).select("key", "row", "text", "hashes", "places").mapInArrow(
+    by_order = docs.join(lists, ["key", "row"]).sortWithinPartitions("key", "row")
+    fragments = by_order.select("key", "row", "text", "hashes", "places").mapInArrow(
         _fragments, "key long, row long, hash long, place long, lead long, fragment binary"
     )
-    # equal fragments are reduced to the first before they meet, however often they occur
-    distinct = fragments.groupBy("hash", "lead", "fragment").agg(F.min(F.struct("key", "row", "place")).alias("first"))
+    # each task has sent the first of its equal fragments; the first of all is taken where an anchor's fragments meet
+    distinct = fragments.repartition("hash").groupBy("hash", "lead", "fragment").agg(F.min(F.struct("key", "row", "place")).alias("first"))
     kept = (
-        distinct.select("hash", "first.*", "fragment").repartition("hash")
+        distinct.select("hash", "first.*", "fragment")
         .mapInArrow(_kept_windows, "key long, row long, first long, last long")
         .groupBy("key", "row").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
     )
