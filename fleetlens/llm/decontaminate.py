@@ -101,17 +101,15 @@ def contaminated(
         "item_id", value_words(F.col("text")).alias("item_words"), template_words(F.col("text")).alias("template")
     )
     # words are taken after the join, so only from documents that hold an item
-    aligned = close.join(item_words, "item_id").join(docs, "doc_id").withColumn("words", value_words(F.col("text")))
-    slots = F.filter(
-        F.transform(
-            F.sequence(F.lit(0), F.size("template") - 1),
-            lambda i: F.struct(
-                F.get("template", i).alias("kind"),
-                F.get("item_words", i).alias("was"),
-                F.get("words", (i + F.col("shift")).cast("int")).alias("now"),
-            ),
-        ),
-        lambda s: s["kind"].rlike("‹") & s["now"].isNotNull(),
+    aligned = close.join(item_words, "item_id").join(docs, "doc_id")
+    # the document's words from the item's first word on; NULLs stand for words before the document
+    ahead = F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col("shift"), F.lit(0)).cast("int"))
+    first = F.greatest(F.col("shift"), F.lit(0)).cast("int") + 1
+    now = F.slice(F.concat(ahead, value_words(F.col("text"))), first, F.size("template"))
+    aligned = aligned.withColumn("now", now).withColumn("all", F.arrays_zip("template", "item_words", "now"))
+    slots = F.transform(
+        F.filter("all", lambda s: s["template"].startswith("‹") & s["now"].isNotNull()),
+        lambda s: F.struct(s["item_words"].alias("was"), s["now"].alias("now")),
     )
     checked = aligned.select("doc_id", "item_id", "share", slots.alias("filled"))
     pairs, before = F.size(F.array_distinct("filled")), F.size(F.array_distinct("filled.was"))
