@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["machine", "signal", "ts"]
+# stated for reads, since a machine such as 0042 would be taken for a number in the folder names
+STORED = "signal string, ts timestamp, value double, written_at timestamp, machine string, date date"
 
 
 def store_view(
@@ -111,4 +113,4 @@ def write_points(df: DataFrame, store_path: str, written_at=None, mode: str = "a
 
 def read_store(spark, store_path: str) -> DataFrame:
     """Read a store folder written by :func:`write_points` back to the long layout."""
-    return spark.read.parquet(store_path).select("machine", "signal", "ts", "value", "written_at")
+    return spark.read.schema(STORED).parquet(store_path).select("machine", "signal", "ts", "value", "written_at")

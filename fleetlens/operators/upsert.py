@@ -6,9 +6,14 @@ the new rows, written to a new version folder so readers of the old version are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+PUBLISHED = "version long, folder string"
+
 
 def last_per_key(df: DataFrame, keys: list[str], order: list, values: list[str]) -> DataFrame:
     """For each key the row that is last by ``order`` (a list of columns compared in turn).
@@ -46,18 +51,38 @@ def insert_if_absent(old: DataFrame, candidates: DataFrame, key: str) -> tuple[D
     return report, table
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root`` and return its path."""
-    path = f"{root.rstrip('/')}/version={int(version)}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _newest(spark: SparkSession, root: str) -> Row | None:
+    log = read_if_exists(spark, f"{root.rstrip('/')}/published", PUBLISHED)
+    return None if log is None else log.orderBy(F.desc("version"), "folder").first()
+
+
+def write_version(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next version of the table at ``root`` and return its number.
+
+    The rows go to a folder of their own first; a one-row entry in ``published`` then makes them the
+    newest version.  A write that stops half-way is never read and can simply be repeated.  One writer
+    at a time is assumed.
+    """
+    spark = df.sparkSession
+    newest = _newest(spark, root)
+    version, folder = (newest["version"] if newest else 0) + 1, f"data/{uuid.uuid4()}"
+    df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    entry = spark.createDataFrame([(version, folder)], PUBLISHED).coalesce(1)
+    entry.write.mode("append").parquet(f"{root.rstrip('/')}/published")
+    return version
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """Newest version of a table written by :func:`write_version`, or None if none exists."""
-    try:
-        versions = spark.read.parquet(root)
-    except Exception:
-        return None
-    top = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == top).drop("version")
+    """Newest published version of a table written by :func:`write_version`, or None if none exists."""
+    newest = _newest(spark, root)
+    return None if newest is None else spark.read.parquet(f"{root.rstrip('/')}/{newest['folder']}")

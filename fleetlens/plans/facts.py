@@ -19,7 +19,7 @@ from fleetlens.functions.timegrid import lit_ts
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.lineage import materialize
 from fleetlens.session import use_utc
-from fleetlens.sources.tables import CURSOR, empty, read_table
+from fleetlens.sources.tables import read_table
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DEFAULT_DAYS_BACK = 7
@@ -249,6 +249,27 @@ def ingest_stats(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines
     )
 
 
+def quarantined_facts(facts: DataFrame, dim: DataFrame, work: DataFrame, machines: DataFrame) -> DataFrame:
+    """The handler's fact rows that cannot be loaded, with the reason."""
+    rows = selected_rows(facts, dim, work, machines)
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("v").isNull(), "value")
+    return rows.withColumn("reason", reason).where("reason is not null").select("signal_id", "sample_dt", "reason")
+
+
+def merged_stats(stored: DataFrame | None, fresh: DataFrame, handler: str) -> DataFrame:
+    """Statistics per handler and day over all runs.
+
+    Loaded rows add up, since every run loads only new ones; errors are those of the whole table and so
+    replace the stored number.  ``seconds`` is the last run's.
+    """
+    new = fresh.select(F.lit(handler).alias("handler"), "*", F.lit(1).alias("run"))
+    if stored is not None:
+        new = new.unionByName(stored.withColumn("run", F.lit(0)))
+    return new.groupBy("handler", "day").agg(
+        F.sum("n_loaded").alias("n_loaded"), F.max_by("n_errors", "run").alias("n_errors"), F.max_by("seconds", "run").alias("seconds")
+    )
+
+
 def _fact_clock(facts: DataFrame):
     row = facts.agg(F.min("sample_dt").alias("lo"), F.max("sample_dt").alias("hi")).first()
     hi, lo = row["hi"], row["lo"]
@@ -297,12 +318,12 @@ def ingest_run(spark: SparkSession, base: str, state_root: str, handler: str, as
     """One scheduled ingest run with durable state under ``state_root``.
 
     Reads the stored cursor, appends the new points to ``state_root/store``, and only after that
-    write succeeded writes the advanced cursor as the next version and appends the day statistics.
+    write succeeded publishes the advanced cursor, the handler's quarantine and the day statistics.
     A run stopped before the cursor write is simply repeated: the store view ignores re-written
     equal points, and the cursor still points before them.
     """
     from fleetlens.operators.store import write_points
-    from fleetlens.operators.upsert import latest_version, write_version
+    from fleetlens.operators.upsert import keyed_upsert, latest_version, write_version
 
     started = time.monotonic()
     facts, dim, handlers, machines = _load(spark, base, "parameter_fact", "parameter_dim", "fact_handlers", "machines")
@@ -311,14 +332,11 @@ def ingest_run(spark: SparkSession, base: str, state_root: str, handler: str, as
     work = work_list(handlers, machines, dim, handler)
     ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor, work).persist()
     write_points(ingested.select("machine", F.col("signal_id").alias("signal"), "ts", "value"), f"{root}/store")
-    versions = spark.read.parquet(f"{root}/cursor").select("version").distinct().count() if cursor is not None else 0
     new_cursor = fact_cursor_advance(ingested, work, cursor)
-    write_version(new_cursor, f"{root}/cursor", versions + 1)
+    # cursors of other handlers' signals stay
+    write_version(new_cursor if cursor is None else keyed_upsert(cursor, new_cursor, ["signal_id"]), f"{root}/cursor")
+    write_version(quarantined_facts(facts, dim, work, machines), f"{root}/quarantine/{handler}")
     stats = ingest_stats(facts, dim, handlers, machines, handler, ingested, time.monotonic() - started, work)
-    stats.write.mode("append").parquet(f"{root}/ingest_stats")
+    write_version(merged_stats(latest_version(spark, f"{root}/ingest_stats"), stats, handler), f"{root}/ingest_stats")
     ingested.unpersist()
     return new_cursor
-
-
-def empty_cursor(spark: SparkSession) -> DataFrame:
-    return empty(spark, CURSOR)

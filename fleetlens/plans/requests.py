@@ -229,7 +229,7 @@ def run_request_sync(spark: SparkSession, base: str, table_root: str | None = No
     if table_root:
         from fleetlens.operators.upsert import write_version
 
-        write_version(out, table_root, 1)
+        write_version(out, table_root)
     return out
 
 
@@ -333,9 +333,9 @@ def read_request_store(spark: SparkSession, root: str) -> DataFrame | None:
     return None if store is None else store.drop("applied_at")
 
 
-def apply_snapshots(spark: SparkSession, root: str, parsed: DataFrame, version: int) -> bool:
+def apply_snapshots(spark: SparkSession, root: str, parsed: DataFrame) -> bool:
     """Apply the parsed snapshots that are newer than the last applied one to the request table
-    under ``root`` in one fold, and write the result as ``version``.
+    under ``root`` in one fold, and write the result as the table's next version.
 
     ``applied_at`` records the newest snapshot applied, so snapshots delivered again (or a batch
     retried after its version was written) are skipped.  Returns False when nothing was newer.
@@ -353,5 +353,5 @@ def apply_snapshots(spark: SparkSession, root: str, parsed: DataFrame, version:
     if newest is None:
         return False
     out = sync_parsed(parsed, stored).withColumn("applied_at", F.lit(newest).cast("timestamp"))
-    write_version(out, root, version)
+    write_version(out, root)
     return True

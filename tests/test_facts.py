@@ -5,6 +5,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from fleetlens.operators.upsert import latest_version
 from fleetlens.plans import facts as FA
 from tests.oracle import assert_same
 
@@ -112,7 +113,7 @@ def test_resume_from_stored_cursor(spark, sf001, scratch):
     assert total == len(expected)
     for sid, ts in second.items():
         assert first.get(sid) is None or ts is None or ts >= first[sid]
-    stats = spark.read.parquet(os.path.join(root, "ingest_stats"))
+    stats = latest_version(spark, os.path.join(root, "ingest_stats"))
     assert stats.where("seconds > 0").count() == stats.count() > 0
 
 

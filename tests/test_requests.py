@@ -92,9 +92,9 @@ def test_apply_snapshots_in_batches_equals_whole_sync(spark, odd, scratch):
     root = os.path.join(scratch, "requests")
     groups = [times[:3], times[3:4], times[4:]]
     for version, group in enumerate(groups):
-        assert R.apply_snapshots(spark, root, parsed.where(parsed.feed_time.isin(group)), version)
+        assert R.apply_snapshots(spark, root, parsed.where(parsed.feed_time.isin(group)))
     # delivering an applied snapshot again changes nothing
-    assert not R.apply_snapshots(spark, root, parsed.where(parsed.feed_time == times[0]), len(groups))
+    assert not R.apply_snapshots(spark, root, parsed.where(parsed.feed_time == times[0]))
     got = {r["id"]: r.asDict() for r in R.read_request_store(spark, root).collect()}
     exp = {r["id"]: r.asDict() for r in R.request_sync(R._feed(spark, odd)).collect()}
     assert got == exp
