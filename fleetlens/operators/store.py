@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.upsert import read_if_exists
+
 KEY = ["machine", "signal", "ts"]
 # stated for reads, since a machine such as 0042 would be taken for a number in the folder names
 STORED = "signal string, ts timestamp, value double, written_at timestamp, machine string, date date"
@@ -57,19 +59,6 @@ def select_signals(points: DataFrame, signals) -> DataFrame:
     return points.where(F.col("signal").isin(list(signals)))
 
 
-def range_read(points: DataFrame, machine: str, names, from_ts, to_ts) -> DataFrame:
-    """Named signals of one machine with ``from_ts <= ts <= to_ts``; NULL dropped, NaN kept."""
-    view = store_view(
-        points.where(
-            (F.col("machine") == machine)
-            & F.col("signal").isin(list(names))
-            & (F.col("ts") >= F.lit(from_ts).cast("timestamp"))
-            & (F.col("ts") <= F.lit(to_ts).cast("timestamp"))
-        )
-    )
-    return view.where(F.col("value").isNotNull()).select("machine", "signal", "ts", "value")
-
-
 def new_points(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh points whose (machine, signal, ts) the store does not hold yet.
 
@@ -85,26 +74,19 @@ def new_points(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def to_store_rows(df: DataFrame, machine="machine", signal="signal", ts="ts", value="value") -> DataFrame:
-    """Long store rows, NULL and NaN values dropped (those are never written)."""
-    out = df.select(
-        F.col(machine).alias("machine"), F.col(signal).alias("signal"), F.col(ts).alias("ts"),
-        F.col(value).cast("double").alias("value"),
-    )
-    return usable(out)
-
-
 def write_points(df: DataFrame, store_path: str, written_at=None, mode: str = "append") -> None:
     """Write points to a store folder partitioned by machine and UTC date.
 
     Appending never rewrites older files; readers take the store view, so a rewrite of the same
-    key with a later ``written_at`` replaces the older point.
+    key with a later ``written_at`` replaces the older point.  Adaptive execution splits a large machine-day over
+    several files and puts small ones together; each file is sorted by signal and time.
     """
     stamp = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = df.select("machine", "signal", "ts", "value").withColumn("written_at", stamp)
     (
         out.withColumn("date", F.to_date("ts"))
-        .repartition("machine", "date")
+        .hint("rebalance", "machine", "date")
+        .sortWithinPartitions("machine", "date", "signal", "ts")
         .write.mode(mode)
         .partitionBy("machine", "date")
         .parquet(store_path)
@@ -114,3 +96,12 @@ def write_points(df: DataFrame, store_path: str, written_at=None, mode: str = "a
 def read_store(spark, store_path: str) -> DataFrame:
     """Read a store folder written by :func:`write_points` back to the long layout."""
     return spark.read.schema(STORED).parquet(store_path).select("machine", "signal", "ts", "value", "written_at")
+
+
+def append_new_points(df: DataFrame, store_path: str) -> None:
+    """Append the points of ``df`` whose (machine, signal, ts) the store does not hold yet."""
+    fresh = df.select(*KEY, "value").withColumn("written_at", F.current_timestamp())
+    stored = read_if_exists(df.sparkSession, store_path, STORED)
+    if stored is None:
+        stored = fresh.limit(0)
+    write_points(new_points(stored, fresh), store_path)

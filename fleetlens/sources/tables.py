@@ -37,6 +37,8 @@ CURSOR = "signal_id STRING, last_ts TIMESTAMP"
 
 SCHEMAS = {
     "signal_points": SIGNAL_POINTS,
+    "dense_points": SIGNAL_POINTS,
+    "sensitivity_history": SIGNAL_POINTS,
     "swap_events": SWAP_EVENTS,
     "machines": MACHINES,
     "parameter_dim": PARAMETER_DIM,
@@ -61,6 +63,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def read_all_points(spark: SparkSession, base: str) -> DataFrame:
+    """The whole signal store: the regularly sampled points and those of dense measuring campaigns."""
+    return read_table(spark, base, "signal_points").unionByName(read_table(spark, base, "dense_points"))
+
+
 def _top_level(ddl: str) -> list[str]:
     """Split a DDL column list on the commas that are not inside ``<...>``."""
     parts, depth, cur = [], 0, []

@@ -60,3 +60,19 @@ def assert_same(spark_df, base: str, sql: str, cols=None):
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
         assert g == e, f"{g} != {e}"
+
+
+def assert_close(spark_df, base: str, sql: str, keys: list):
+    """As :func:`assert_same` for large or summed numbers: rows are matched by ``keys``, floats to 9 digits."""
+    got = {tuple(_norm(row[k]) for k in keys): row.asDict() for row in spark_df.collect()}
+    rows = duckdb_rows(base, sql)
+    exp = {tuple(_norm(row[k]) for k in keys): row for row in rows}
+    assert len(exp) == len(rows) and got.keys() == exp.keys()
+    for key, row in got.items():
+        for name, value in row.items():
+            other = exp[key][name]
+            if isinstance(value, float) and isinstance(other, float):
+                assert math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9), (key, name, value, other)
+            else:
+                assert _norm(value) == _norm(other), (key, name, value, other)
+    return len(got)
