@@ -157,4 +157,6 @@ def run_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose score is below the threshold; columns unchanged."""
     scored = score_texts(docs, "text", fit_on_labels(docs, labels), "_score")
-    return scored.where(F.col("_score") >= THRESHOLD).drop("_score")
+    # a filter on the score itself would be merged into it and compute each statistic once per rule
+    kept = scored.select(*docs.columns, F.explode_outer(F.array("_score")).alias("_kept")).where(F.col("_kept") >= THRESHOLD)
+    return kept.select(*docs.columns)
