@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from fleetlens.llm import decontaminate, language, pii, quality, simhash, substrings
+from fleetlens.llm import components, decontaminate, language, pii, quality, simhash, substrings
 
 SCHEMA = "doc_id long, text string, source string, component string, shard string"
 WORDS = [a + b for a in "ka lo mi su te ra no vi".split() for b in "den fur gal hop jin".split()]
@@ -47,6 +47,13 @@ def naive_components(prints):
     return {p: root(p) for p in prints}
 
 
+def test_components_of_a_chain_a_ring_and_odd_edges(spark):
+    ends = [(i, i + 1) for i in range(100, 300)] + [(i, 50 + (i - 50 + 1) % 7) for i in range(50, 57)] + [(9, 9), (7, None), (300, 100)]
+    got = components.connected_components(spark.createDataFrame(ends, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 50) for i in range(50, 57)] + [(i, 100) for i in range(100, 301)]
+    assert components.connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).isEmpty()
+
+
 def test_simhash_groups_of_odd_rows(spark):
     docs = odd_docs(spark)
     texts = [(r.doc_id, naive_fingerprint(r.text)) for r in docs.collect()]
