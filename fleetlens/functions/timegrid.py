@@ -17,24 +17,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_seconds(ts) -> Column:
-    """Whole epoch seconds of a timestamp (floor)."""
-    return F.unix_seconds(col(ts))
-
-
-def epoch_micros(ts) -> Column:
-    return F.unix_micros(col(ts))
-
-
-def from_seconds(sec) -> Column:
-    return F.timestamp_seconds(col(sec))
-
-
-def floor_grid(ts, step_seconds: int = SIX_HOURS) -> Column:
-    """Floor a timestamp to a multiple of ``step_seconds`` since the epoch."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(col(ts)) / F.lit(step_seconds * 1_000_000)) * step_seconds)
-
-
 def hour_of(ts) -> Column:
     """Clock hour (UTC) of a timestamp."""
     return F.date_trunc("hour", col(ts))

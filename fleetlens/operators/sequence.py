@@ -22,7 +22,8 @@ def with_previous(
 ) -> DataFrame:
     """Attach the previous row's ``order`` and ``cols`` (in ``order`` within each key).
 
-    The ordering column must be unique within a key.  Output has the input columns plus
+    The ordering column must be unique within a key.  If ``df`` is already partitioned by the keys and a
+    column that it passes as ``bucket``, only the per-bucket summary is shuffled.  Output has the input columns plus
     ``prefix + c`` for ``order`` and every ``c`` in ``cols`` (NULL for the first row of a key).
     """
     bucket = F.to_date(F.col(order)) if bucket is None else bucket

@@ -259,10 +259,15 @@ FROM signal_points WHERE epoch_us(written_at) - epoch_us(ts) > 3600000000 GROUP
 
 # ---------------------------------------------------------------- ordered reports
 
+def current_by_day(points: DataFrame) -> DataFrame:
+    """Store view with its ``day``, partitioned so that order within a day and day summaries need no other shuffle."""
+    return store_view(points, cluster=[("day", F.to_date("ts"))])
+
+
 def signal_gaps(points: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFrame:
     """Consecutive usable points of a signal further apart than ``min_gap_seconds``."""
-    pts = usable(store_view(points)).select("machine", "signal", "ts")
-    paired = with_previous(pts, ["machine", "signal"], "ts", [])
+    pts = usable(current_by_day(points)).select("machine", "signal", "ts", "day")
+    paired = with_previous(pts, ["machine", "signal"], "ts", [], F.col("day"))
     gap_us = F.unix_micros("ts") - F.unix_micros("prev_ts")
     return paired.where(gap_us > min_gap_seconds * 1_000_000).select(
         "machine", "signal", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
@@ -283,8 +288,8 @@ FROM p WHERE epoch_us(ts) - epoch_us(prev) > 21600000000
 
 def pulse_counter_resets(points: DataFrame, signal: str = PULSE_COUNT) -> DataFrame:
     """Consecutive pulse counter points where the counter goes down."""
-    pts = usable(store_view(points.where(F.col("signal") == signal))).select("machine", "ts", "value")
-    paired = with_previous(pts, ["machine"], "ts", ["value"])
+    counter = current_by_day(points.where(F.col("signal") == signal))
+    paired = with_previous(usable(counter), ["machine", "signal"], "ts", ["value"], F.col("day"))
     return paired.where(F.col("value") < F.col("prev_value")).select(
         "machine", "ts", F.col("prev_value").alias("value_before"), F.col("value").alias("value_after")
     )
@@ -307,8 +312,8 @@ def machine_signal_inventory(points: DataFrame, machines: DataFrame) -> DataFram
     The step median is exact (mean of the middle two) and mergeable across tasks, holding one
     count per distinct step length.
     """
-    pts = store_view(points).select("machine", "signal", "ts")
-    paired = with_previous(pts, ["machine", "signal"], "ts", [])
+    pts = current_by_day(points).select("machine", "signal", "ts", "day")
+    paired = with_previous(pts, ["machine", "signal"], "ts", [], F.col("day"))
     step = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1_000_000.0
     inv = paired.groupBy("machine", "signal").agg(
         F.min("ts").alias("first_ts"),

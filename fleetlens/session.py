@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -37,9 +39,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``.
 
-    On a cluster this must name shared storage; jobs never fall back to a machine-local folder.
+    On a cluster this must name shared storage.  Only a session in local mode, whose one process is both
+    driver and executor, gets a new temporary folder where the setting is missing.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and (master == "local" or master.startswith("local[")):
+        root = tempfile.mkdtemp(prefix="fleetlens-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
     return root.rstrip("/")
@@ -49,6 +55,3 @@ def table_path(base: str, name: str) -> str:
     """Path of table ``name`` under folder ``base`` (local path or URI)."""
     return base.rstrip("/") + "/" + name + ".parquet" if not name.endswith(".parquet") else base.rstrip("/") + "/" + name
 
-
-def join_path(*parts: str) -> str:
-    return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
