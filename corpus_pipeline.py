@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept and returns a
 DataFrame, which is written as Parquet and read again for the next stage.  All but the last return the columns of
-``documents``; the last adds each document's ``shard`` and ``slot``.
+``documents``; the last adds each document's ``shard`` and ``slot``, and slots follow the mix of the sources.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.llm import decontaminate, mixing, quality, sharding, simhash
 from fleetlens.session import checkpoint_root, table_path
 
+#: Target weight of each source; None tempers the row counts.
+WEIGHTS: dict[str | None, float] | None = None
+
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.keep_good_texts(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -28,11 +31,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.in_mix_order(docs, "doc_id", "source")
+    return mixing.in_mix_order(docs, "doc_id", "source", WEIGHTS)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sharding.interleave_shards(docs, sharding.SHARDS, "doc_id", "source")
+    return sharding.shards_in_mix_order(docs, sharding.SHARDS, "doc_id", "source", WEIGHTS)
 
 
 STAGES = [

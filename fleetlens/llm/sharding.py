@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.ranking import bucket_bits, hash_bucket, with_position
+from fleetlens.llm.components import saved
+from fleetlens.llm.mixing import mix_sources
+from fleetlens.llm.ranking import ROWS_PER_BUCKET, bucket_bits, hash_bucket, with_position
 from fleetlens.session import table_path
 
 SHARDS = 40
@@ -45,6 +47,27 @@ def interleave_shards(df: DataFrame, shards: int, id_col: str, source_col: str,
     )
 
 
+def shards_in_mix_order(
+    df: DataFrame, shards: int, id_col: str, source_col: str, weights: dict[str | None, float] | None = None
+) -> DataFrame:
+    """The shards of ``interleave_shards``, with the slots of each shard in the order of the mix.
+
+    A reader that takes a shard slot by slot meets the sources at their target ``weights`` (see ``mix_sources``).
+    Places are found on ids and sources alone; whole rows are moved once, to meet their places.
+    """
+    df = df.drop("shard", "slot")
+    row = F.xxhash64(*df.columns)
+    mixed = saved(mix_sources(df.select(id_col, source_col, row.alias("_row")), id_col, source_col, weights))
+    dealt = saved(interleave_shards(mixed, shards, id_col, source_col).select("_row", "mix_position", "shard"))
+    bucket = F.expr(f"mix_position div {ROWS_PER_BUCKET * shards}")
+    places = with_position(dealt, ["shard"], bucket, ["mix_position"], "slot")
+    places = places.groupBy("_row").agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
+    # rows that repeat in full share a list of places and take one each
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    placed = df.withColumn("_row", row).join(places, "_row").withColumn("_place", F.get("_places", nth - 1))
+    return placed.select(*df.columns, "_place.shard", "_place.slot")
+
+
 def run_document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard of every document, with the size and checksum that a loader verifies."""
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import ann, chat, mixing, sharding
 
 
@@ -42,6 +43,24 @@ def test_mix_stays_within_one_block_of_the_weights(spark):
     assert mixing.mix_sources(sources(spark).limit(0), "id", "source").count() == 0
 
 
+def test_slots_of_a_shard_follow_the_weights(spark, monkeypatch):
+    docs = sources(spark).select(F.col("id").alias("doc_id"), "source").where("doc_id is not null")
+    docs = docs.union(docs.where("doc_id = 5"))
+    shards = {(r.doc_id, r.shard) for r in sharding.interleave_shards(docs, sharding.SHARDS, "doc_id", "source").collect()}
+    slots = []
+    for weights in ({"big": 1.0, "mid": 1.0, None: 1.0}, {"big": 1.0, "mid": 50.0, None: 1.0}):
+        monkeypatch.setattr(corpus_pipeline, "WEIGHTS", weights, raising=False)
+        rows = corpus_pipeline.shard_documents(spark, docs, "").collect()
+        assert len(rows) == docs.count() and {(r.doc_id, r.shard) for r in rows} == shards
+        sizes = Counter(r.shard for r in rows)
+        assert {(r.shard, r.slot) for r in rows} == {(s, k) for s, n in sizes.items() for k in range(n)}
+        place = {r.doc_id: r.mix_position for r in mixing.mix_sources(docs, "doc_id", "source", weights).collect() if r.doc_id != 5}
+        order = [(r.shard, place[r.doc_id]) for r in sorted(rows, key=lambda r: (r.shard, r.slot)) if r.doc_id != 5]
+        assert order == sorted(order)
+        slots.append({(r.doc_id, r.slot) for r in rows})
+    assert slots[0] != slots[1]
+
+
 def test_chat_format_is_reversible(spark):
     turns = [(1, 0, "user", "a <|im_end|>\n b"), (1, 1, "user", "\\<|im_sep|>"), (1, 2, "assistant", "<|im_start|>x\n"),
              (1, 2, "assistant", "tie"), (1, None, None, None), (2, 0, "assistant", ""), (3, 1, "odd\nrole\\", "é"), (3, 1, "odd\nrole\\", "é")]
