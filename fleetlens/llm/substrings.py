@@ -210,7 +210,8 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         _anchor_rows, "key long, row long, hash long, place long"
     )
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    lists = found.join(repeated, "hash").groupBy("key", "row").agg(F.collect_list(F.struct("hash", "place")).alias("all"))
+    # a set, since rows that repeat in full report the same places
+    lists = found.join(repeated, "hash").groupBy("key", "row").agg(F.collect_set(F.struct("hash", "place")).alias("all"))
     lists = lists.select("key", "row", F.col("all.hash").alias("hashes"), F.col("all.place").alias("places"))
     by_order = docs.join(lists, ["key", "row"]).sortWithinPartitions("key", "row")
     fragments = by_order.select("key", "row", "text", "hashes", "places").mapInArrow(

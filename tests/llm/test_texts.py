@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -85,9 +86,9 @@ def test_near_dedup_keeps_one_of_each_group(spark):
 
 
 def test_repeated_substrings_against_brute_force(spark):
-    docs = odd_docs(spark).distinct()
+    docs = odd_docs(spark)
     seen, expected = set(), {}
-    for r in sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id)):
+    for r in sorted(docs.distinct().collect(), key=lambda r: (r.doc_id is not None, r.doc_id)):
         data = (r.text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -95,8 +96,8 @@ def test_repeated_substrings_against_brute_force(spark):
                 gone[at : at + 100] = b"x" * 100
             seen.add(data[at : at + 100])
         expected[r.doc_id] = bytes(c for c, g in zip(data, gone) if not g)
-    got = {r.id: bytes(r.kept) for r in substrings.remove_repeats(docs, "doc_id", "text").collect()}
-    assert got == expected
+    got = [(r.id, bytes(r.kept)) for r in substrings.remove_repeats(docs, "doc_id", "text").collect()]
+    assert Counter(got) == Counter((r.doc_id, expected[r.doc_id]) for r in docs.collect())
     assert substrings.remove_repeats(docs.limit(0), "doc_id", "text").count() == 0
 
 
