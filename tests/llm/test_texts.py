@@ -115,6 +115,16 @@ def test_decontamination_finds_copies_and_other_parameters(spark):
     assert left.columns == docs.columns and sorted(r.doc_id or 0 for r in left.collect()) == [0, 3, 4, 5]
 
 
+def test_decontamination_finds_parts_edits_and_other_capitals(spark):
+    long, short = prose(21, 60).split(), prose(22, 20).split()
+    named = "we saw how Maria and Peter met Ingrid and Paul near Oslo with Anna"
+    rows = [(1, " ".join([prose(31, 30), *long[10:55], prose(32, 30)])), (2, " ".join([*short[:10], "changed", *short[11:]])),
+            (3, named.upper()), (4, f"{prose(33, 9)} {named.lower()}"), (5, " ".join([*long[:12], prose(34, 50)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short)), (3, named)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 1), (2, 2), (3, 3), (4, 3)}
+
+
 def test_quality_rules_on_held_out_rows(spark):
     good = [(i, prose(i, 40 + i % 50) + ".", 1) for i in range(300)]
     bad = [(i, " ".join(f"{w} |" for w in prose(i, 40 + i % 50).split()), 0) for i in range(300, 400)]
