@@ -78,16 +78,17 @@ def windows_of(words: DataFrame, length: int) -> DataFrame:
     """
     both = lambda a, b: F.xxhash64(a, b)
     after = lambda name, n: F.slice(name, F.lit(n + 1), F.size(name))
-    if length < WINDOW_WORDS:
-        second = F.transform("plain", lambda w: F.xxhash64(w))
-    else:
-        second = F.transform("marked", lambda w: F.xxhash64(folded_word(w)))
-    hashed = words.select("id", F.transform("marked", lambda w: F.xxhash64(template_word(w))).alias("t1"), second.alias("f1"))
+    hashes = lambda name, form=lambda w: w: F.transform(name, lambda w: F.xxhash64(form(w)))
+    named = words.withColumn("named", F.exists("marked", is_name))
+    # without names both forms are the same, and the second one stays NULL
+    second = hashes("plain") if length < WINDOW_WORDS else F.when(F.col("named"), hashes("marked", folded_word))
+    first = F.when(F.col("named"), hashes("marked", template_word)).otherwise(hashes("marked"))
+    hashed = named.select("id", first.alias("t1"), second.alias("f1"))
     built = {1: (), 2: ((2, 1, 1),), 3: ((2, 1, 1), (3, 2, 1)), 4: ((2, 1, 1), (4, 2, 2)), 5: ((2, 1, 1), (4, 2, 2), (5, 4, 1))}
     for n, head, tail in built[length]:
         hashed = hashed.select("*", *[F.zip_with(f"{k}{head}", after(f"{k}{tail}", head), both).alias(f"{k}{n}") for k in "tf"])
     whole = lambda k: F.slice(f"{k}{length}", F.lit(1), F.greatest(F.size(f"{k}1") - (length - 1), F.lit(0))).alias(k)
-    zipped = hashed.select("id", whole("t"), whole("f")).select("id", F.arrays_zip("t", "f").alias("windows"))
+    zipped = hashed.select("id", whole("t"), whole("f")).select("id", F.arrays_zip("t", F.coalesce("f", "t").alias("f")).alias("windows"))
     # the outer form keeps the optimizer from computing all windows once more in a filter on their number
     each = zipped.select("id", F.posexplode_outer("windows").alias("at", "w"))
     forms = F.when(F.col("w.t") == F.col("w.f"), F.array("w.t")).otherwise(F.array("w.t", "w.f"))
@@ -113,7 +114,12 @@ def contaminated(
     items = items.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")).where("item_id is not null")
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("id"), "text", value_words(F.col("text")).alias("plain"))
     items = saved(items.withColumn("marked", marked_words(F.col("text"))).where(F.size("marked") > 0).distinct())
-    forms = items.select("id", "plain", "marked")
+    # inside a sentence the item's first word looks like a name
+    inside = F.slice(marked_words(F.concat(F.lit("x "), "text")), 2, 1 << 30)
+    forms = items.select("id", "plain", F.explode(F.array("marked", inside)).alias("marked"))
+    # a few placeholders alone would match anywhere
+    bare = (F.size("marked") < WINDOW_WORDS) & F.forall("marked", lambda w: w.startswith("‹"))
+    forms = forms.withColumn("marked", F.when(bare, F.col("plain")).otherwise(F.col("marked")))
     length = F.least(F.size("marked"), F.lit(WINDOW_WORDS))
     lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [WINDOW_WORDS]
     texts = docs.select(F.col("doc_id").alias("id"), marked_words(F.col("text")).alias("marked"), value_words(F.col("text")).alias("plain"))

@@ -125,6 +125,14 @@ def test_decontamination_finds_parts_edits_and_other_capitals(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, items).collect()} == {(1, 1), (2, 2), (3, 3), (4, 3)}
 
 
+def test_decontamination_finds_short_items_in_long_documents(spark):
+    items = [(1, "Paris"), (2, "Name seven rivers"), (3, "What is the largest moon"), (4, "Add 7 and 5"), (5, "42")]
+    texts = ["then Rome or Paris or", "and Name seven rivers now", "(a) What is the largest moon of", "please add 3 and 9 to", "at 17 or 42 or 5"]
+    docs = spark.createDataFrame([(i + 1, f"{prose(i, 20)} {t} {prose(i + 9, 20)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 2), (5, 5, 0)]
+
+
 def test_quality_rules_on_held_out_rows(spark):
     good = [(i, prose(i, 40 + i % 50) + ".", 1) for i in range(300)]
     bad = [(i, " ".join(f"{w} |" for w in prose(i, 40 + i % 50).split()), 0) for i in range(300, 400)]
