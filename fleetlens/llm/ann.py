@@ -2,7 +2,8 @@
 
 Gaussian projections cut into cells of equal width hash vectors into buckets, once per table.  A query visits its
 own bucket and the neighbouring ones in the order of their estimated chance to hold near vectors; what all
-tables find is merged and ranked by the exact inner product.
+tables find is merged and ranked by the exact inner product.  Vectors are hashed in ranges of length, each with
+tables of its own, and a query that finds too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -52,17 +53,26 @@ def probe_order(place: np.ndarray, probes: int = PROBES) -> np.ndarray:
     return np.argsort(distance, axis=1, kind="stable")[:, :probes]
 
 
-def _hashed(frames, longest: float, probing: bool):
-    """Rows (``table``, ``bucket``, ``class``, ``vector``): one per table, or one per visited bucket."""
+def length_range(length):
+    """Number of the range that holds ``length``; lengths in it differ by less than a factor of two."""
+    return np.floor(np.log2(length) + 0.5).astype(np.int64)
+
+
+def _hashed(frames, longest: dict[int, float], probing: bool):
+    """Rows (``table``, ``bucket``, ``class``, ``vector``): one per table, or one per visited bucket.
+
+    ``longest`` has the largest length of each range; a query visits the tables of all ranges.
+    """
+    ranges = sorted(longest)
     for frame in frames:
         if frame.empty:
             continue
         vectors = np.stack(frame["vector"].to_numpy()).astype(np.float64)
         length = np.linalg.norm(vectors, axis=1, keepdims=True)
+        own = np.searchsorted(ranges, length_range(length[:, 0]))
         # one more component turns the largest inner product into the smallest distance
-        unit = vectors / (length if probing else longest)
-        rest = np.zeros_like(length) if probing else np.sqrt(np.maximum(0, 1 - (length / longest) ** 2))
-        unit = np.hstack([unit, rest])
+        scale = length if probing else np.array([longest[r] for r in ranges])[own][:, None]
+        unit = np.hstack([vectors / scale, np.sqrt(np.maximum(0, 1 - (length / scale) ** 2))])
         for table in range(TABLES):
             cell, place = cells(unit, table)
             if probing:
@@ -70,10 +80,11 @@ def _hashed(frames, longest: float, probing: bool):
             else:
                 codes = bucket(cell)[:, None]
             rows = np.repeat(np.arange(len(frame)), codes.shape[1])
-            yield pd.DataFrame({
-                "table": table, "bucket": codes.ravel(),
-                "class": frame["class"].to_numpy()[rows], "vector": frame["vector"].to_numpy()[rows],
-            })
+            for number in range(len(ranges)) if probing else [own[rows]]:
+                yield pd.DataFrame({
+                    "table": number * TABLES + table, "bucket": codes.ravel(),
+                    "class": frame["class"].to_numpy()[rows], "vector": frame["vector"].to_numpy()[rows],
+                })
 
 
 def _best(base: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -99,6 +110,16 @@ def _blocks(df: DataFrame, own: str, other: str, sizes: DataFrame) -> DataFrame:
     ).select("table", "bucket", "left", "right", "class", "vector")
 
 
+def _compared(base: DataFrame, probes: DataFrame, count: int) -> DataFrame:
+    """(``query``, ``found``, ``score``): the best of each bucket's vectors for the queries that visit it."""
+    blocks = lambda d, name: d.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    sizes = saved(blocks(base, "left_blocks").join(blocks(probes, "right_blocks"), ["table", "bucket"]))
+    keys = ["table", "bucket", "left", "right"]
+    return _blocks(base, "left", "right", sizes).groupBy(*keys).cogroup(
+        _blocks(probes, "right", "left", sizes).groupBy(*keys)
+    ).applyInPandas(lambda b, q: _best(b, q, count), "query long, found long, score double")
+
+
 def nearest(df: DataFrame, id_col: str, vector_col: str, is_query: Column, count: int = NEIGHBOURS) -> DataFrame:
     """(``query_id``, ``rank`` from 1, ``vec_id``, ``score``): the nearest rows found for each query row.
 
@@ -116,23 +137,31 @@ def nearest(df: DataFrame, id_col: str, vector_col: str, is_query: Column, count
     )
     asked = rows.where(is_query).join(classes.select("vector", "class"), "vector").select("id", "class")
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    longest = float(classes.agg(F.max(F.sqrt(norm))).first()[0] or 1.0)
+    lengths = classes.select(F.sqrt(norm).alias("length")).groupBy(F.floor(F.log2("length") + 0.5).alias("range"))
+    longest = {r["range"]: r["longest"] for r in lengths.agg(F.max("length").alias("longest")).collect()}
 
     kind = classes.schema["vector"].dataType.simpleString()
     schema = f"table int, bucket long, class long, vector {kind}"
     base = classes.select("class", "vector").mapInPandas(lambda f: _hashed(f, longest, False), schema)
     searched = classes.join(asked.select("class").distinct(), "class").select("class", "vector")
     probes = searched.mapInPandas(lambda f: _hashed(f, longest, True), schema)
-    blocks = lambda d, name: d.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-    sizes = saved(blocks(base, "left_blocks").join(blocks(probes, "right_blocks"), ["table", "bucket"]))
-    keys = ["table", "bucket", "left", "right"]
-    pairs = _blocks(base, "left", "right", sizes).groupBy(*keys).cogroup(
-        _blocks(probes, "right", "left", sizes).groupBy(*keys)
-    ).applyInPandas(lambda b, q: _best(b, q, count + 1), "query long, found long, score double")
 
     ranked = lambda key, id_name: Window.partitionBy(key).orderBy(F.desc("score"), id_name)
-    merged = pairs.groupBy("query", "found").agg(F.max("score").alias("score"))
-    merged = merged.withColumn("n", F.row_number().over(ranked("query", "found"))).where(F.col("n") <= count + 1)
+
+    def top(pairs: DataFrame) -> DataFrame:
+        best = pairs.groupBy("query", "found").agg(F.max("score").alias("score"))
+        return best.withColumn("n", F.row_number().over(ranked("query", "found"))).where(F.col("n") <= count + 1).drop("n")
+
+    merged = saved(top(_compared(base, probes, count + 1)))
+    # the query itself may be among those found
+    enough = merged.join(classes.select(F.col("class").alias("found"), F.size("ids").alias("n")), "found")
+    enough = enough.groupBy(F.col("query").alias("class")).agg(F.sum("n").alias("n")).where(F.col("n") > count)
+    short = saved(searched.join(enough, "class", "left_anti"))
+    if not short.isEmpty():
+        # renamed, since both sides come from the same table
+        own = [F.col(c).alias(c) for c in ("class", "vector")]
+        whole = lambda d: d.select(F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"), *own)
+        merged = top(merged.union(_compared(whole(classes), whole(short), count + 1)))
     ids = merged.join(classes.select(F.col("class").alias("found"), "ids"), "found").select(
         "query", F.explode("ids").alias("vec_id"), "score"
     )

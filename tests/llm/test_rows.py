@@ -92,3 +92,19 @@ def test_nearest_vectors_against_brute_force(spark):
         best = sorted((i for i in range(400) if i != query), key=lambda i: (-round(scores[query, i], 9), i))[:10]
         hits += len(set(best) & {r.vec_id for r in own})
     assert hits >= 0.9 * 200
+
+
+def test_nearest_vectors_of_a_small_table_and_beside_a_very_long_one(spark):
+    random = np.random.default_rng(4)
+    few = random.standard_normal((15, 16))
+    found = ann.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(few)], "k long, v array<double>"), "k", "v", F.col("id") < 5)
+    assert sorted((r.query_id, r.vec_id) for r in found.collect()) == [(q, i) for q in range(5) for i in range(15) if i != q]
+    many = random.standard_normal((2000, 16))
+    many /= np.linalg.norm(many, axis=1, keepdims=True)
+    many[7] *= 1000
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(many)], "k long, v array<double>")
+    got = {(r.query_id, r.vec_id) for r in ann.nearest(rows, "k", "v", F.col("id") % 20 == 0).collect()}
+    scores = many @ many.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in range(0, 2000, 20) for i in np.argsort(-scores[q])[:20]}
+    assert len(got) == 2000 and len(got & best) >= 0.93 * 2000
