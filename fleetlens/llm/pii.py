@@ -1,7 +1,7 @@
 """Personal data in whole texts: fixed formats, and identifiers that bootstrapped contexts give away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their formats.  They are the seeds
-of a graph between contexts (the two words before an identifier) and the values seen in them: a context that
+of a graph between contexts (one or two words before or after an identifier) and the values seen in them: a context that
 mostly introduces seeds of one kind gets a high score, passes it on to its other values, and these to their
 contexts.  Values that only good contexts introduce are identifiers no fixed format covers.
 """
@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 #: Different seed values a context needs, and the score from which a context and a value are trusted.
 MIN_SEEDS, TRUSTED = 5, 0.8
-#: Characters before an identifier in which its context words are looked for.
+#: Characters before and after an identifier in which its context words are looked for.
 REACH = 80
 
 ADDRESS_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,7 +33,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 IDENTIFIER = re.compile(r"(?<![^\s\"'(<\[])[^\s\"'()<>\[\]]*?[0-9][^\s\"'()<>\[\]]*+")
-CONTEXT = re.compile(r"(\S+)\s+(\S+)\s+\S*$")
+BEFORE = re.compile(r"(?:(\S+)\s+)?(?<!\S)(\S+)\s+\S*$")
+AFTER = re.compile(r"\S*\s+(\S+)(?:\s+(\S+))?")
 
 Span = tuple[str, int, int]
 
@@ -75,25 +76,32 @@ def find_formats(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def context_of(text: str, start: int) -> str | None:
-    words = CONTEXT.search(text[max(0, start - REACH) : start])
-    return f"{words[1]} {words[2]}".lower() if words else None
+def contexts_of(text: str, start: int, end: int) -> Iterator[str]:
+    """One and two words on each side of a value, whose place is marked by ``_``."""
+    if words := BEFORE.search(text[max(0, start - REACH) : start].lower()):
+        yield f"{words[2]} _"
+        if words[1]:
+            yield f"{words[1]} {words[2]} _"
+    if words := AFTER.match(text[end : end + REACH].lower()):
+        yield f"_ {words[1]}"
+        if words[2]:
+            yield f"_ {words[1]} {words[2]}"
 
 
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[str, str, str | None, int, int]]:
     """(context, value, kind, start, end) of seeds and of other words with digits; these have no kind."""
     covered = sorted((a, b) for _, a, b in known)
     for kind, a, b in known:
-        if context := context_of(text, a):
+        for context in contexts_of(text, a, b):
             yield context, text[a:b].lower(), kind, a, b
     if DIGIT.search(text):
         at = 0
         for m in IDENTIFIER.finditer(text):
             while at < len(covered) and covered[at][1] <= m.start():
                 at += 1
-            free = at == len(covered) or covered[at][0] >= m.end()
-            if free and (context := context_of(text, m.start())):
-                yield context, m[0].lower(), None, *m.span()
+            if at == len(covered) or covered[at][0] >= m.end():
+                for context in contexts_of(text, *m.span()):
+                    yield context, m[0].lower(), None, *m.span()
 
 
 SPAN = "struct<kind:string,start:long,end:long>"
@@ -154,9 +162,11 @@ def find_personal_data(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     scanned = saved(rows.mapInArrow(_scan, f"id long, row long, spans array<{SPAN}>, seen array<{SEEN}>"))
     seen = scanned.select("id", "row", F.inline("seen"))
     contexts = trusted_contexts(seen)
-    best = contexts.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("found"))
-    extra = seen.where("kind is null").join(best, "context").groupBy("id", "row").agg(
-        F.collect_set(F.struct(F.col("found").alias("kind"), "start", "end")).alias("extra")
+    best = contexts.groupBy("context").agg(F.max(F.struct("score", F.col("kind").alias("found"))).alias("best"))
+    # of a value's contexts the best one names its kind
+    named = seen.where("kind is null").join(best, "context").groupBy("id", "row", "start", "end").agg(F.max("best").alias("best"))
+    extra = named.groupBy("id", "row").agg(
+        F.collect_list(F.struct(F.col("best.found").alias("kind"), "start", "end")).alias("extra")
     ).select(F.col("id").alias("_id"), F.col("row").alias("_row"), "extra")
     joined = scanned.join(extra, F.col("id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_row")), "left")
     return joined.select("id", F.col("spans").alias("base"), F.coalesce("extra", F.array().cast(f"array<{SPAN}>")).alias("extra"))

@@ -181,3 +181,12 @@ def test_contexts_reveal_other_formats(spark):
     assert [tuple(s) for s in found[20].extra] == [("phone", 15, 23)] and not found[20].base
     assert len(found) == 23 and not found[21].base and found[None].base[0].kind == "email"
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).selectExpr("sha2('', 256) s").first().s
+
+
+def test_cues_after_changing_words_and_at_the_start_of_a_text(spark):
+    # made-up names and phone numbers
+    rows = [(i, f"{WORDS[i]} phone +1 (555) 010-{i:04d}") for i in range(20)] + [(i, f"Tel: +1 (555) 011-{i:04d}") for i in range(20, 40)]
+    rows += [(i, f"+1 (555) 012-{i:04d} is {WORDS[i - 40]}'s number") for i in range(40, 60)]
+    rows += [(60, "Ben phone 555-0199"), (61, "Tel: 555-0199"), (62, "555-0142 is mine"), (63, "room 12b")]
+    found = {r.id: r.extra for r in pii.find_personal_data(spark.createDataFrame(rows, "i long, t string"), "i", "t").collect()}
+    assert [[tuple(s) for s in found[i]] for i in range(60, 64)] == [[("phone", 10, 18)], [("phone", 5, 13)], [("phone", 0, 8)], []]
