@@ -86,3 +86,34 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """Newest published version of a table written by :func:`write_version`, or None if none exists."""
     newest = _newest(spark, root)
     return None if newest is None else spark.read.parquet(f"{root.rstrip('/')}/{newest['folder']}")
+
+
+PUBLISHED_TABLES = "version long, name string, folder string"
+
+
+def _published(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    log = read_if_exists(spark, f"{root.rstrip('/')}/published", PUBLISHED_TABLES)
+    rows = [] if log is None else log.where(F.col("version") == log.agg(F.max("version")).scalar()).collect()
+    return (rows[0]["version"] if rows else 0), {row["name"]: row["folder"] for row in rows}
+
+
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
+    """Write several tables and make all of them current at once; tables not named stay as they are.
+
+    One entry, a single file, lists the folders of all current tables, so readers see either the state before or
+    the state after, also when a write stops half-way.  One writer at a time is assumed.
+    """
+    version, folders = _published(spark, root)
+    for name, df in tables.items():
+        folder = f"data/{uuid.uuid4()}"
+        df.write.parquet(f"{root.rstrip('/')}/{folder}")
+        folders[name] = folder
+    entry = spark.createDataFrame([(version + 1, name, folder) for name, folder in folders.items()], PUBLISHED_TABLES)
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
+    return version + 1
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current tables of :func:`publish_tables` by name; empty if none were published."""
+    _, folders = _published(spark, root)
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{folder}") for name, folder in folders.items()}

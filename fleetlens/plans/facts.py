@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timegrid import lit_ts
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.lineage import materialize
+from fleetlens.operators.ranges import merge_ranges, missing_ranges
+from fleetlens.operators.store import KEY, STORED, write_points
+from fleetlens.operators.upsert import keyed_upsert, publish_tables, published_tables, read_if_exists
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import read_table
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DEFAULT_DAYS_BACK = 7
 PUSHDOWN_LIST_LIMIT = 10_000
+#: Most time ranges pushed into one scan; beyond it the scan gets the whole range around them.
+PUSHED_SPANS = 50
+#: More than any zone's distance from UTC.
+ZONES = dt.timedelta(days=1)
 
 
 def _load(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -97,21 +104,18 @@ def run_parameter_daily_mean(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- work list
 
-def handler_signals(handlers: DataFrame, machines: DataFrame, dim: DataFrame, handler: str) -> DataFrame:
+def handler_signals(handlers: DataFrame, machines: DataFrame, dim: DataFrame, handler: str | None) -> DataFrame:
     """Flagged machines times the handler's distinct parameter names, with the stored signal id
-    and how many dimension rows carry the name.
+    and how many dimension rows carry the name; without ``handler``, those of all handlers.
 
-    The handler's row is read once as a scalar subquery (handler names are unique) and attached to
-    every flagged machine, then its name list is exploded: no join between the two tables.
+    The names are read once as a scalar subquery (they are configuration) and attached to every
+    flagged machine: no join between the two tables.
     """
-    names = F.array_distinct(F.filter(F.transform("signals", lambda s: s["name"]), lambda n: n.isNotNull()))
-    spec = handlers.where(F.col("name") == handler).select(
-        F.max(F.struct(F.col("signal_type").alias("signal_type"), names.alias("params")))
-    ).scalar()
+    own = handlers if handler is None else handlers.where(F.col("name") == handler)
+    params = own.select("signal_type", F.explode("signals").alias("_s")).select("signal_type", F.col("_s.name").alias("param"))
+    spec = params.where(F.col("param").isNotNull()).agg(F.collect_set(F.struct("signal_type", "param"))).scalar()
     flagged = machines.where(F.col("use_pma_new") == 1).select("machine_nr").distinct()
-    work = flagged.select("machine_nr", spec.alias("h")).where(F.col("h").isNotNull()).select(
-        "machine_nr", F.col("h.signal_type").alias("signal_type"), F.explode("h.params").alias("param")
-    )
+    work = flagged.select("machine_nr", F.explode(spec).alias("h")).select("machine_nr", "h.signal_type", "h.param")
     counts = broadcast_if_small(dim.groupBy(F.col("name").alias("param")).agg(F.count("*").alias("n_dim_ids")))
     sid = F.concat(F.lit("m"), F.col("machine_nr"), F.lit("."), F.col("signal_type"), F.lit("."), F.col("param"))
     return work.join(counts, "param", "left").select(
@@ -143,11 +147,12 @@ FROM m, h LEFT JOIN c ON c.name = h.param WHERE h.param IS NOT NULL
 # ---------------------------------------------------------------- ingest
 
 def selected_rows(facts: DataFrame, dim: DataFrame, work: DataFrame, machines: DataFrame,
-                  local_from=None, local_to=None) -> DataFrame:
+                  spans: list[tuple] | None = None) -> DataFrame:
     """Fact rows of the work list with zone, UTC time, status and parsed value.
 
-    The machine and parameter id lists (from configuration) and the local time range are applied
-    to the fact scan itself, so the reader skips everything else.
+    The machine and parameter id lists (from configuration) and the time ``spans`` (from, to) are applied
+    to the fact scan itself, so the reader skips everything else.  Spans are widened by a day on both
+    sides, since facts hold local times.
     """
     ids = broadcast_if_small(dim.join(work.select(F.col("name")).distinct(), "name").select("parameter_dim_id", "name"))
     pairs = broadcast_if_small(work.join(ids, "name").select(
@@ -159,16 +164,17 @@ def selected_rows(facts: DataFrame, dim: DataFrame, work: DataFrame, machines: D
         cond &= F.col("equipment_nr").isin(machine_list)
     if len(id_list) <= PUSHDOWN_LIST_LIMIT:
         cond &= F.col("parameter_dim_id").isin(id_list)
-    if local_from is not None:
-        cond &= F.col("sample_dt") > F.lit(local_from).cast("timestamp_ntz")
-    if local_to is not None:
-        cond &= F.col("sample_dt") <= F.lit(local_to).cast("timestamp_ntz")
+    if spans is not None:
+        near = F.lit(False)
+        for start, end in spans:
+            near |= F.col("sample_dt").between(*(F.lit(t).cast("timestamp_ntz") for t in (start - ZONES, end + ZONES)))
+        cond &= near
     rows = facts.where(cond).join(pairs, ["equipment_nr", "parameter_dim_id"])
     rows = with_zone(rows, machines)
     ts, status = wall_to_utc(F.col("sample_dt"), F.col("zone"))
     return rows.select(
         F.col("equipment_nr").alias("machine"), "signal_id", "sample_dt", ts.alias("ts"), status.alias("status"),
-        number(F.col("value")).alias("v"),
+        number(F.col("value")).alias("v"), "value",
     )
 
 
@@ -182,22 +188,26 @@ def fact_ingest(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines:
                 work: DataFrame | None = None) -> DataFrame:
     """Fact rows newer than each signal's cursor and not after ``as_of``, one per (signal, ts).
 
-    The cursor defaults to ``as_of - days_back`` days, else 7 days.  Ambiguous and gap wall times
+    With ``days_back`` every signal starts that many days before ``as_of``, whatever its cursor; without it, a
+    signal that has no cursor starts 7 days before.  Ambiguous and gap wall times
     and non-numeric values are dropped (see :func:`ingest_stats`); differing copies of a
     (signal, ts) keep the largest value.  ``work`` is the handler's work list when the caller
     already has it.
     """
     work = handler_signals(handlers, machines, dim, handler) if work is None else work
-    lower = _bounds(as_of, days_back)
-    rows = selected_rows(facts, dim, work, machines, local_from=_scan_from(as_of, days_back, cursor),
-                         local_to=_as_dt(as_of) + dt.timedelta(days=1))
-    rows = rows.where((F.col("status") == "ok") & F.col("v").isNotNull())
+    if days_back is not None:
+        cursor = None
+    floor_ts = _bounds(as_of, days_back)
+    rows = selected_rows(facts, dim, work, machines, [(_scan_from(as_of, days_back, cursor), _as_dt(as_of))])
     if cursor is not None:
         rows = rows.join(broadcast_if_small(cursor.select("signal_id", F.col("last_ts").alias("_cur"))), "signal_id", "left")
-        floor_ts = F.coalesce(F.col("_cur"), lower)
-    else:
-        floor_ts = lower
-    rows = rows.where((F.col("ts") > floor_ts) & (F.col("ts") <= lit_ts(as_of)))
+        floor_ts = F.coalesce(F.col("_cur"), floor_ts)
+    return loadable_points(rows.where((F.col("ts") > floor_ts) & (F.col("ts") <= lit_ts(as_of))))
+
+
+def loadable_points(rows: DataFrame) -> DataFrame:
+    """One point per (signal, ts) of the selected rows that have a number and a definite time."""
+    rows = rows.where((F.col("status") == "ok") & F.col("v").isNotNull())
     return rows.groupBy("machine", "signal_id", "ts").agg(F.max("v").alias("value"))
 
 
@@ -207,26 +217,22 @@ def _as_dt(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-def _scan_from(as_of, days_back, cursor):
-    """Lowest local time any signal can need: the earliest cursor or default start, minus a day
-    for the zone offset."""
+def _scan_from(as_of, days_back, cursor) -> dt.datetime:
+    """Lowest time any signal can need: the earliest cursor or the default start."""
     start = _as_dt(as_of) - dt.timedelta(days=DEFAULT_DAYS_BACK if days_back is None else days_back)
-    if cursor is not None:
-        low = cursor.agg(F.min("last_ts")).first()[0]
-        if low is not None and low < start:
-            start = low
-    return start - dt.timedelta(days=1)
+    low = None if cursor is None else cursor.agg(F.min("last_ts")).first()[0]
+    return start if low is None else min(low, start)
 
 
 def fact_cursor_advance(ingested: DataFrame, work: DataFrame, cursor: DataFrame | None = None) -> DataFrame:
     """New cursor per signal id of the work list: the latest ingested time, else the previous
-    cursor, else NULL."""
+    cursor, else NULL.  A backfill of older facts leaves the cursor where it is."""
     latest = ingested.groupBy("signal_id").agg(F.max("ts").alias("_new"))
     ids = work.select("signal_id").distinct()
     out = ids.join(latest, "signal_id", "left")
     if cursor is not None:
         out = out.join(cursor.select("signal_id", F.col("last_ts").alias("_old")), "signal_id", "left")
-        last = F.coalesce(F.col("_new"), F.col("_old"))
+        last = F.greatest("_new", "_old")
     else:
         last = F.col("_new")
     return out.select("signal_id", last.alias("last_ts"))
@@ -249,24 +255,69 @@ def ingest_stats(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines
     )
 
 
-def quarantined_facts(facts: DataFrame, dim: DataFrame, work: DataFrame, machines: DataFrame) -> DataFrame:
-    """The handler's fact rows that cannot be loaded, with the reason."""
-    rows = selected_rows(facts, dim, work, machines)
+# ---------------------------------------------------------------- ranges loaded so far
+
+def unloaded_ranges(work: DataFrame, ledger: DataFrame | None, as_of, days_back: int) -> DataFrame:
+    """Per signal of the work list, the time ranges of the last ``days_back`` days that the ledger doesn't list.
+
+    The ledger (``signal_id``, ``from_ts``, ``to_ts``) holds a row for each range loaded; ranges may overlap.
+    """
+    wanted = work.select("signal_id", _bounds(as_of, days_back).alias("from_ts"), lit_ts(as_of).alias("to_ts")).distinct()
+    return wanted if ledger is None else missing_ranges(wanted, ledger, "signal_id")
+
+
+def rows_in_ranges(facts: DataFrame, dim: DataFrame, work: DataFrame, machines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Selected fact rows inside their signal's ``ranges``, including those that cannot be loaded.
+
+    Only the time spans of the ranges are scanned.  Rows without a definite UTC time are placed by their local time.
+    """
+    merged = merge_ranges(ranges.select("from_ts", "to_ts").distinct(), [])
+    spans = [tuple(row) for row in merged.orderBy("from_ts").limit(PUSHED_SPANS + 1).collect()]
+    if len(spans) > PUSHED_SPANS:
+        spans = [tuple(merged.agg(F.min("from_ts"), F.max("to_ts")).first())]
+    rows = selected_rows(facts, dim, work, machines, spans)
+    place = F.coalesce("ts", F.col("sample_dt").cast("timestamp"))
+    own = broadcast_if_small(ranges.select(F.col("signal_id").alias("_id"), "from_ts", "to_ts"))
+    inside = (F.col("signal_id") == F.col("_id")) & (place > F.col("from_ts")) & (place <= F.col("to_ts"))
+    return rows.join(own, inside).drop("_id", "from_ts", "to_ts")
+
+
+def backfill_gaps(facts: DataFrame, dim: DataFrame, handlers: DataFrame, machines: DataFrame, ledger: DataFrame | None,
+                  as_of, days_back: int, handler: str | None = None) -> DataFrame:
+    """Points of the last ``days_back`` days that lie in no range loaded before, for one or all handlers.
+
+    The ledger alone decides, not what the store holds; with the ranges of this run added to it, the next run finds
+    nothing.
+    """
+    work = materialize(handler_signals(handlers, machines, dim, handler))
+    ranges = materialize(unloaded_ranges(work, ledger, as_of, days_back))
+    return loadable_points(rows_in_ranges(facts, dim, work, machines, ranges))
+
+
+def quarantined_rows(rows: DataFrame, handler: str) -> DataFrame:
+    """The handler's rows that cannot be loaded, with the reason and the number of equal copies."""
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("v").isNull(), "value")
-    return rows.withColumn("reason", reason).where("reason is not null").select("signal_id", "sample_dt", "reason")
+    day = F.coalesce(F.to_date("ts"), F.to_date(F.col("sample_dt").cast("timestamp")))
+    bad = rows.select(F.lit(handler).alias("handler"), "signal_id", "sample_dt",
+                      F.coalesce("value", F.lit("")).alias("value"), reason.alias("reason"), day.alias("day"))
+    return bad.where("reason is not null").groupBy(*bad.columns).agg(F.count("*").alias("copies"))
 
 
-def merged_stats(stored: DataFrame | None, fresh: DataFrame, handler: str) -> DataFrame:
+def merged_stats(stored: DataFrame | None, points: DataFrame, quarantine: DataFrame, handler: str, seconds: float) -> DataFrame:
     """Statistics per handler and day over all runs.
 
-    Loaded rows add up, since every run loads only new ones; errors are those of the whole table and so
-    replace the stored number.  ``seconds`` is the last run's.
+    Loaded rows add up, since no run loads a fact again.  Errors are counted in the quarantine, which holds each bad
+    row once however often it was read.  ``seconds`` is that of the last run that touched the day.
     """
-    new = fresh.select(F.lit(handler).alias("handler"), "*", F.lit(1).alias("run"))
+    errors = quarantine.groupBy("handler", "day").agg(F.sum("copies").alias("n_errors"))
+    loaded = points.groupBy(F.lit(handler).alias("handler"), F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n_loaded"), F.lit(seconds).alias("seconds"), F.lit(1).alias("run"))
     if stored is not None:
-        new = new.unionByName(stored.withColumn("run", F.lit(0)))
-    return new.groupBy("handler", "day").agg(
-        F.sum("n_loaded").alias("n_loaded"), F.max_by("n_errors", "run").alias("n_errors"), F.max_by("seconds", "run").alias("seconds")
+        loaded = loaded.unionByName(stored.select("handler", "day", "n_loaded", "seconds", F.lit(0).alias("run")))
+    loaded = loaded.groupBy("handler", "day").agg(F.sum("n_loaded").alias("n_loaded"), F.max_by("seconds", "run").alias("seconds"))
+    return loaded.join(errors, ["handler", "day"], "full").select(
+        "handler", "day", F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"), F.coalesce("n_errors", F.lit(0)).alias("n_errors"),
+        F.coalesce("seconds", F.lit(seconds)).alias("seconds"),
     )
 
 
@@ -315,28 +366,56 @@ def run_ingest_stats(spark: SparkSession, base: str, handler: str | None = None,
 
 
 def ingest_run(spark: SparkSession, base: str, state_root: str, handler: str, as_of, days_back: int | None = None) -> DataFrame:
-    """One scheduled ingest run with durable state under ``state_root``.
+    """One ingest run with durable state under ``state_root``; returns the handler's new cursors.
 
-    Reads the stored cursor, appends the new points to ``state_root/store``, and only after that
-    write succeeded publishes the advanced cursor, the handler's quarantine and the day statistics.
-    A run stopped before the cursor write is simply repeated: the store view ignores re-written
-    equal points, and the cursor still points before them.
-    """
-    from fleetlens.operators.store import write_points
-    from fleetlens.operators.upsert import keyed_upsert, latest_version, write_version
+    Without ``days_back`` each signal continues from its cursor (at first 7 days before ``as_of``).  With it, the run is
+    a backfill: it loads those parts of the last ``days_back`` days that no earlier run has loaded.
 
+    The fact table is scanned once; points, quarantine and statistics come from the rows read.  New points are appended
+    to ``state_root/store``; then cursors, the ledger of loaded ranges, quarantine and statistics become current at once.
+    Before the append, the ledger lists the ranges as begun.  If a run finds such ranges, an earlier one was stopped, and
+    it leaves out the points that the store already holds.
+    """
     started = time.monotonic()
     facts, dim, handlers, machines = _load(spark, base, "parameter_fact", "parameter_dim", "fact_handlers", "machines")
     root = state_root.rstrip("/")
-    cursor = latest_version(spark, f"{root}/cursor")
+    state = published_tables(spark, f"{root}/state")
+    cursor, entries = state.get("cursor"), state.get("ledger")
     work = work_list(handlers, machines, dim, handler)
-    ingested = fact_ingest(facts, dim, handlers, machines, handler, as_of, days_back, cursor, work).persist()
-    write_points(ingested.select("machine", F.col("signal_id").alias("signal"), "ts", "value"), f"{root}/store")
-    new_cursor = fact_cursor_advance(ingested, work, cursor)
-    # cursors of other handlers' signals stay
-    write_version(new_cursor if cursor is None else keyed_upsert(cursor, new_cursor, ["signal_id"]), f"{root}/cursor")
-    write_version(quarantined_facts(facts, dim, work, machines), f"{root}/quarantine/{handler}")
-    stats = ingest_stats(facts, dim, handlers, machines, handler, ingested, time.monotonic() - started, work)
-    write_version(merged_stats(latest_version(spark, f"{root}/ingest_stats"), stats, handler), f"{root}/ingest_stats")
-    ingested.unpersist()
+    ledger = None if entries is None else entries.where("loaded").drop("loaded")
+    if days_back is not None:
+        ranges = unloaded_ranges(work, ledger, as_of, days_back)
+    else:
+        start = _bounds(as_of, None)
+        ranges = work.select("signal_id", start.alias("from_ts"), lit_ts(as_of).alias("to_ts")).distinct()
+        if cursor is not None:
+            ranges = ranges.join(cursor, "signal_id", "left").select("signal_id", F.coalesce("last_ts", "from_ts").alias("from_ts"), "to_ts")
+    ranges = materialize(ranges.where("from_ts < to_ts"))
+    rows = materialize(rows_in_ranges(facts, dim, work, machines, ranges))
+    points = materialize(loadable_points(rows))
+    new = points.select("machine", F.col("signal_id").alias("signal"), "ts", "value")
+    begun = ranges.select("signal_id", "from_ts", "to_ts", F.lit(False).alias("loaded"))
+    if entries is not None:
+        if not entries.where("not loaded").isEmpty():
+            stored = read_if_exists(spark, f"{root}/store", STORED)
+            new = new if stored is None else new.join(stored.select(*KEY), KEY, "left_anti")
+        begun = entries.unionByName(begun)
+    publish_tables(spark, f"{root}/state", {"ledger": begun})
+    write_points(new, f"{root}/store")
+    new_cursor = fact_cursor_advance(points, work, cursor)
+    bad = quarantined_rows(rows, handler)
+    if "quarantine" in state:
+        bad = keyed_upsert(state["quarantine"], bad, ["handler", "signal_id", "sample_dt", "value"])
+    bad = materialize(bad)
+    loaded = merge_ranges(ranges if ledger is None else ledger.unionByName(ranges), ["signal_id"]).withColumn("loaded", F.lit(True))
+    done = F.expr("l.signal_id = b.signal_id and l.from_ts <= b.from_ts and l.to_ts >= b.to_ts")
+    # ranges that another handler's stopped run has begun stay listed
+    left = begun.where("not loaded").alias("b").join(loaded.alias("l"), done, "left_anti")
+    publish_tables(spark, f"{root}/state", {
+        # cursors of other handlers' signals stay
+        "cursor": new_cursor if cursor is None else keyed_upsert(cursor, new_cursor, ["signal_id"]),
+        "ledger": loaded.unionByName(left),
+        "quarantine": bad,
+        "ingest_stats": merged_stats(state.get("ingest_stats"), points, bad, handler, time.monotonic() - started),
+    })
     return new_cursor

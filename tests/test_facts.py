@@ -1,11 +1,14 @@
 import datetime as dt
 import os
+import random
 import re
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlens.operators.upsert import latest_version
+from fleetlens.operators import ranges as R
+from fleetlens.operators.upsert import publish_tables, published_tables
 from fleetlens.plans import facts as FA
 from tests.oracle import assert_same
 
@@ -113,7 +116,7 @@ def test_resume_from_stored_cursor(spark, sf001, scratch):
     assert total == len(expected)
     for sid, ts in second.items():
         assert first.get(sid) is None or ts is None or ts >= first[sid]
-    stats = latest_version(spark, os.path.join(root, "ingest_stats"))
+    stats = published_tables(spark, os.path.join(root, "state"))["ingest_stats"]
     assert stats.where("seconds > 0").count() == stats.count() > 0
 
 
@@ -131,3 +134,95 @@ def test_parameter_daily_mean_brute_force(spark, sf001):
     assert set(got) == set(acc)
     for k, vals in acc.items():
         assert got[k][0] == len(vals) and abs(got[k][1] - sum(vals) / len(vals)) < 1e-9
+
+
+def test_days_back_overrides_the_cursor(spark, sf001):
+    as_of = dt.datetime(2018, 4, 10)
+    cursor = FA.run_fact_cursor_advance(spark, sf001, "laser", as_of, 30)
+    assert FA.run_fact_ingest(spark, sf001, "laser", as_of, None, cursor).count() == 0
+    got = {(r["signal_id"], r["ts"]): r["value"] for r in FA.run_fact_ingest(spark, sf001, "laser", as_of, 20, cursor).collect()}
+    assert got and got == brute_ingest(spark, sf001, "laser", as_of, 20)
+
+
+def test_missing_ranges_against_minutes(spark):
+    draw, day = random.Random(3), dt.datetime(2018, 3, 1)
+    at = lambda m: day + dt.timedelta(minutes=m)
+    loaded = [(str(k), *sorted((draw.randrange(-20, 80), draw.randrange(-20, 80)))) for k in range(30) for _ in range(k % 6)]
+    ledger = spark.createDataFrame([(k, at(a), at(b)) for k, a, b in loaded] + [("other", at(0), at(9))], "k string, from_ts timestamp, to_ts timestamp")
+    wanted = spark.createDataFrame([(str(k), at(0), at(60)) for k in range(30)], "k string, from_ts timestamp, to_ts timestamp")
+    gaps = R.missing_ranges(wanted, ledger, "k").collect()
+    for k in range(30):
+        covered = {m for key, a, b in loaded if key == str(k) for m in range(a + 1, b + 1)}
+        own = [m for r in gaps if r.k == str(k) for m in range(1, 61) if r.from_ts < at(m) <= r.to_ts]
+        assert sorted(own) == [m for m in range(1, 61) if m not in covered]
+    assert {r.k for r in gaps} <= {str(k) for k in range(30)}
+    merged = R.merge_ranges(ledger, ["k"]).collect()
+    assert len({(r.k, r.from_ts) for r in merged}) == len(merged) and R.missing_ranges(wanted, R.merge_ranges(ledger, ["k"]), "k").count() == len(gaps)
+
+
+def loaded_state(spark, root):
+    tables = published_tables(spark, os.path.join(root, "state"))
+    store = [(r.signal, r.ts, r.value) for r in spark.read.parquet(os.path.join(root, "store")).collect()]
+    stats = {r.day: (r.n_loaded, r.n_errors) for r in tables["ingest_stats"].collect()}
+    return sorted(store), stats, {r.signal_id: r.last_ts for r in tables["cursor"].collect()}
+
+
+def test_backfill_of_two_gaps_loads_each_fact_once(spark, sf01, scratch):
+    """Runs that skip two stretches, and a backfill of both, leave what a single run over the whole time leaves."""
+    day = lambda m, d: dt.datetime(2018, m, d)
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    FA.ingest_run(spark, sf01, whole, "laser", day(4, 10), 38)
+    for as_of, days in ((day(3, 8), 5), (day(3, 20), 7), (day(4, 10), 9)):
+        FA.ingest_run(spark, sf01, parts, "laser", as_of, days)
+    before = loaded_state(spark, parts)
+    expected = brute_ingest(spark, sf01, "laser", day(4, 10), 38)
+    assert len(before[0]) < len(expected)
+    FA.ingest_run(spark, sf01, parts, "laser", day(4, 10), 38)
+    store, stats, cursor = loaded_state(spark, parts)
+    assert store == sorted((sid, ts, v) for (sid, ts), v in expected.items())
+    assert (store, stats, cursor) == loaded_state(spark, whole)
+    assert sum(n for n, _ in stats.values()) == len(expected)
+    FA.ingest_run(spark, sf01, parts, "laser", day(4, 10), 38)
+    assert loaded_state(spark, parts) == (store, stats, cursor)
+
+
+def test_run_after_a_stopped_one_appends_no_point_twice(spark, sf001, scratch, monkeypatch):
+    as_of = dt.datetime(2018, 4, 10)
+    calls = []
+
+    def stop_before_the_last_step(spark, root, tables):
+        calls.append(sorted(tables))
+        if len(tables) > 1:
+            raise RuntimeError("stopped")
+        return publish_tables(spark, root, tables)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(FA, "publish_tables", stop_before_the_last_step)
+        with pytest.raises(RuntimeError):
+            FA.ingest_run(spark, sf001, scratch, "laser", as_of, 20)
+    assert calls[0] == ["ledger"] and spark.read.parquet(os.path.join(scratch, "store")).count() > 0
+    # another handler's run in between keeps the note of what was begun
+    FA.ingest_run(spark, sf001, scratch, "cooling", as_of, 20)
+    FA.ingest_run(spark, sf001, scratch, "laser", as_of, 20)
+    stored = [(r.signal, r.ts) for r in spark.read.parquet(os.path.join(scratch, "store")).collect()]
+    expected = [*brute_ingest(spark, sf001, "laser", as_of, 20), *brute_ingest(spark, sf001, "cooling", as_of, 20)]
+    assert sorted(stored) == sorted(expected)
+    tables = published_tables(spark, os.path.join(scratch, "state"))
+    assert tables["ingest_stats"].agg(F.sum("n_loaded")).first()[0] == len(expected)
+    assert tables["ledger"].where("not loaded").isEmpty()
+
+
+def test_gaps_of_all_handlers_load_once(spark, sf01):
+    as_of, day = dt.datetime(2018, 4, 10), lambda m, d: dt.datetime(2018, m, d)
+    tables = [FA.read_table(spark, sf01, n) for n in ("parameter_fact", "parameter_dim", "fact_handlers", "machines")]
+    facts, dim, handlers, machines = tables
+    work = FA.handler_signals(handlers, machines, dim, None)
+    covered = [(day(3, 5), day(3, 20)), (day(3, 15), day(3, 25)), (day(4, 1), day(4, 2))]
+    ledger = work.select("signal_id").distinct().crossJoin(spark.createDataFrame(covered, "from_ts timestamp, to_ts timestamp"))
+    got = {(r.signal_id, r.ts): r.value for r in FA.backfill_gaps(*tables, ledger, as_of, 38).collect()}
+    expected = {}
+    for row in handlers.collect():
+        expected |= brute_ingest(spark, sf01, row.name, as_of, 38)
+    assert got == {k: v for k, v in expected.items() if not any(a < k[1] <= b for a, b in covered)} and got
+    ranges = FA.unloaded_ranges(work, ledger, as_of, 38)
+    assert FA.backfill_gaps(*tables, ledger.unionByName(ranges), as_of, 38).count() == 0

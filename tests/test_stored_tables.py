@@ -6,7 +6,7 @@ import os
 import pytest
 
 from fleetlens.operators.store import read_store, write_points
-from fleetlens.operators.upsert import latest_version, write_version
+from fleetlens.operators.upsert import latest_version, published_tables, write_version
 from fleetlens.plans import facts
 
 
@@ -47,13 +47,13 @@ def test_store_keeps_leading_zeros_of_machines(spark, scratch):
 def test_handlers_keep_each_others_cursors_and_errors_count_once(spark, sf001, scratch):
     until = dt.datetime(2018, 4, 10)
     facts.ingest_run(spark, sf001, scratch, "laser", until, 60)
-    laser = {r.signal_id: r.last_ts for r in latest_version(spark, scratch + "/cursor").collect()}
-    first = {(r.handler, r.day): (r.n_loaded, r.n_errors) for r in latest_version(spark, scratch + "/ingest_stats").collect()}
+    laser = {r.signal_id: r.last_ts for r in published_tables(spark, scratch + "/state")["cursor"].collect()}
+    first = {(r.handler, r.day): (r.n_loaded, r.n_errors) for r in published_tables(spark, scratch + "/state")["ingest_stats"].collect()}
     facts.ingest_run(spark, sf001, scratch, "cooling", until, 60)
     facts.ingest_run(spark, sf001, scratch, "laser", until, 60)
-    both = {r.signal_id: r.last_ts for r in latest_version(spark, scratch + "/cursor").collect()}
+    both = {r.signal_id: r.last_ts for r in published_tables(spark, scratch + "/state")["cursor"].collect()}
     assert laser and laser.items() <= both.items() and len(both) > len(laser)
-    again = {(r.handler, r.day): (r.n_loaded, r.n_errors) for r in latest_version(spark, scratch + "/ingest_stats").collect()}
+    again = {(r.handler, r.day): (r.n_loaded, r.n_errors) for r in published_tables(spark, scratch + "/state")["ingest_stats"].collect()}
     assert first.items() <= again.items()
-    bad = latest_version(spark, scratch + "/quarantine/laser")
-    assert bad.count() == sum(n for _, n in first.values())
+    bad = published_tables(spark, scratch + "/state")["quarantine"].where("handler = 'laser'")
+    assert sum(r.copies for r in bad.collect()) == sum(n for _, n in first.values())
