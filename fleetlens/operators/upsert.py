@@ -11,6 +11,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PUBLISHED = "version long, folder string"
 
@@ -51,7 +52,7 @@ def insert_if_absent(old: DataFrame, candidates: DataFrame, key: str) -> tuple[D
     return report, table
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None if the path does not exist; any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)

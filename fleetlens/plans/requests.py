@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import lit_ts
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.lineage import materialize
+from fleetlens.operators.upsert import publish_tables, published_tables, read_if_exists
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import read_table
 
@@ -224,13 +226,52 @@ def request_sync(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 
 def run_request_sync(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
-    """Sync the request table from the whole feed; with ``table_root`` it is also written."""
-    out = request_sync(_feed(spark, base))
-    if table_root:
-        from fleetlens.operators.upsert import write_version
+    """Sync the request table from the whole feed; with ``table_root`` the feed is applied to the tables there."""
+    feed = _feed(spark, base)
+    if table_root is None:
+        return request_sync(feed)
+    apply_snapshots(spark, table_root, request_parse(feed))
+    return read_request_store(spark, table_root)
+
+
+# ---------------------------------------------------------------- history
+
+VERSION_COLUMNS = ["id", "valid_from", "state", *FIELDS, "update_action"]
+
+
+def request_versions(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """A row for every change that the parsed snapshots make to ``stored``: the request right after it.
+
+    A version is valid from its snapshot's time until the id's next version.  The order of the rows doesn't matter.
+    """
+    changes = sync_changes(snapshot_events(parsed, stored)).where(F.col("feed_time") > F.lit(STORED_DELETED_AT).cast("timestamp"))
+    return changes.select("id", F.col("feed_time").alias("valid_from"), "state", *[F.col("v")[c].alias(c) for c in FIELDS], "update_action")
 
-        write_version(out, table_root)
-    return out
+
+def request_history(versions: DataFrame) -> DataFrame:
+    """Versions with the time each was valid; ``valid_to`` is NULL for the last one of an id."""
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return versions.select("id", "valid_from", following.alias("valid_to"), "state", "description", "component", "start_time",
+                           "end_time", "emails", "validated", "owner")
+
+
+def requests_at(versions: DataFrame, before=None) -> DataFrame:
+    """The request table after all changes, or after those made before a time."""
+    if before is not None:
+        versions = versions.where(F.col("valid_from") < F.lit(before).cast("timestamp"))
+    last = versions.groupBy("id").agg(F.max_by(F.struct(*VERSION_COLUMNS[1:]), "valid_from").alias("_l"))
+    return last.select("id", *[F.col("_l")[c].alias(c) for c in FIELDS], F.col("_l.valid_from").alias("last_updated"),
+                       F.col("_l.state").alias("state"), F.col("_l.update_action").alias("update_action"))
+
+
+def differing_copies(parsed: DataFrame) -> DataFrame:
+    """All copies of ids that one snapshot lists with different values; the sync leaves these ids as they are."""
+    copies = parsed.groupBy("feed_time", "id").agg(F.collect_set(F.struct(*FIELDS)).alias("_vs")).where(F.size("_vs") > 1)
+    return copies.select("feed_time", "id", F.inline("_vs"))
+
+
+def run_request_history(spark: SparkSession, base: str) -> DataFrame:
+    return request_history(request_versions(request_parse(_feed(spark, base))))
 
 
 def request_changes_per_snapshot(feed: DataFrame) -> DataFrame:
@@ -326,32 +367,41 @@ def run_expiry_digest(spark: SparkSession, base: str, as_of=None, expire_period_
 # ---------------------------------------------------------------- incremental application
 
 def read_request_store(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest version of a request table maintained by :func:`apply_snapshots`."""
-    from fleetlens.operators.upsert import latest_version
-
-    store = latest_version(spark, root)
-    return None if store is None else store.drop("applied_at")
+    """The request table maintained by :func:`apply_snapshots`, or None if there is none yet."""
+    tables = published_tables(spark, root)
+    return requests_at(tables["versions"]) if tables else None
 
 
 def apply_snapshots(spark: SparkSession, root: str, parsed: DataFrame) -> bool:
-    """Apply the parsed snapshots that are newer than the last applied one to the request table
-    under ``root`` in one fold, and write the result as the table's next version.
+    """Apply parsed snapshots, in whatever order they come, to the request tables under ``root``.
 
-    ``applied_at`` records the newest snapshot applied, so snapshots delivered again (or a batch
-    retried after its version was written) are skipped.  Returns False when nothing was newer.
+    ``root/snapshots`` keeps the rows of all snapshots.  If some are older than those applied before, the table is
+    taken back to the time before them, and all snapshots from there on are applied again, so the result is always that
+    of applying them in time order.  Current at once become: ``versions`` (see :func:`request_versions`),
+    ``quarantine`` (see :func:`differing_copies`) and ``applied``, a checksum of each snapshot applied.  A snapshot
+    delivered again changes nothing, rows that were missing from it do.  Returns False when nothing was new.
     """
-    from fleetlens.operators.upsert import latest_version, write_version
-
-    current = latest_version(spark, root)
-    stored = None
-    if current is not None:
-        done = current.agg(F.max("applied_at")).first()[0]
-        if done is not None:
-            parsed = parsed.where(F.col("feed_time") > F.lit(done).cast("timestamp"))
-        stored = current.drop("applied_at")
-    newest = parsed.agg(F.max("feed_time")).first()[0]
-    if newest is None:
+    first = parsed.agg(F.min("feed_time")).first()[0]
+    if first is None:
+        return False
+    since = F.col("feed_time") >= F.lit(first).cast("timestamp")
+    log = f"{root.rstrip('/')}/snapshots"
+    known = read_if_exists(spark, log, parsed.schema)
+    fresh = parsed.distinct() if known is None else parsed.subtract(known.where(since))
+    fresh.write.mode("append").parquet(log)
+    rows = spark.read.schema(parsed.schema).parquet(log)
+    marks = rows.where(since).distinct().groupBy("feed_time").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*rows.columns)).alias("mark"))
+    state = published_tables(spark, root)
+    changed = materialize(marks.subtract(state["applied"]) if state else marks)
+    start = changed.agg(F.min("feed_time")).first()[0]
+    if start is None:
         return False
-    out = sync_parsed(parsed, stored).withColumn("applied_at", F.lit(newest).cast("timestamp"))
-    write_version(out, root)
+    again = materialize(rows.where(F.col("feed_time") >= F.lit(start).cast("timestamp")))
+    versions = request_versions(again, requests_at(state["versions"], start) if state else None)
+    new = {"versions": versions, "quarantine": differing_copies(again), "applied": changed}
+    if state:
+        kept = {name: state[name].where(F.col(time) < F.lit(start).cast("timestamp")) for name, time in (("versions", "valid_from"), ("quarantine", "feed_time"))}
+        kept["applied"] = state["applied"].join(changed, "feed_time", "left_anti")
+        new = {name: kept[name].unionByName(df) for name, df in new.items()}
+    publish_tables(spark, root, new)
     return True

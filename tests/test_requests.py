@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from fleetlens.operators.upsert import published_tables
 from fleetlens.plans import requests as R
 from fleetlens.sources.tables import read_request_xml
 from tests.oracle import assert_same
@@ -100,6 +101,38 @@ def test_apply_snapshots_in_batches_equals_whole_sync(spark, odd, scratch):
     assert got == exp
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_history_holds_every_change(spark, request, which):
+    feed = R._feed(spark, request.getfixturevalue(which))
+    store, changes = fold([r.asDict() for r in R.request_parse(feed).collect()])
+    rows = R.request_history(R.request_versions(R.request_parse(feed))).collect()
+    assert sorted((r.valid_from, r.id, r.state) for r in rows) == sorted(changes)
+    for r in rows:
+        later = [t for t, i, _ in changes if i == r.id and t > r.valid_from]
+        assert r.valid_to == min(later, default=None)
+    last = {r.id: tuple(r[c] for c in R.FIELDS) for r in rows if r.valid_to is None}
+    assert last == {i: s["vals"] for i, s in store.items()}
+
+
+def test_snapshots_in_any_order_give_the_tables_of_time_order(spark, odd, scratch):
+    parsed = R.request_parse(R._feed(spark, odd)).persist()
+    times = sorted(r[0] for r in parsed.select("feed_time").distinct().collect())
+    root = os.path.join(scratch, "requests")
+    groups = [times[4:6], times[:2], times[7:], times[2:4]]
+    for group in groups:
+        assert R.apply_snapshots(spark, root, parsed.where(parsed.feed_time.isin(group)))
+    # one snapshot comes in two parts, the second after newer ones
+    part = parsed.where(parsed.feed_time == times[6])
+    assert R.apply_snapshots(spark, root, part.where("crc32(id) % 2 = 0"))
+    assert R.apply_snapshots(spark, root, part) and not R.apply_snapshots(spark, root, part)
+    tables = published_tables(spark, root)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(R.request_history(tables["versions"])) == rows(R.request_history(R.request_versions(parsed)))
+    assert rows(R.read_request_store(spark, root)) == rows(R.request_sync(R._feed(spark, odd)))
+    differing = parsed.distinct().groupBy("feed_time", "id").count().where("count > 1")
+    assert tables["quarantine"].count() == sum(r["count"] for r in differing.collect()) > 0
+
+
 def test_digest_and_recipients(spark, sf001):
     feed = R._feed(spark, sf001)
     store = R.request_sync(feed)
