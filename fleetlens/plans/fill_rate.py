@@ -137,24 +137,51 @@ def rolling_median(series: DataFrame, keys: list[str], first: Column, last: Colu
                    min_hours: int = MIN_HOURS) -> DataFrame:
     """Exact 24-hour medians on the 6-hour anchor grid.
 
-    ``series`` has ``keys``, ``ts`` and ``value``.  Each point is copied to the (at most five)
-    anchors whose window ``[a - 24 h + 1 s, a]`` holds it; one aggregate per (keys, anchor) then
-    gives the exact median (mean of the middle two), the point count and the distinct clock hours.
-    Windows with fewer than ``min_hours`` hours are dropped.
+    ``series`` has ``keys``, ``ts`` and ``value``.  A window ``[a - 24 h + 1 s, a]`` is made of four 6-hour pieces;
+    points in the first second after a grid instant stand apart, since the window that starts there leaves them out.
+    Each point is shuffled once, to its piece.  The median of a window lies between the smallest and the largest median
+    of its pieces, so a piece only sends the values between the two and counts the rest.  Windows with fewer than
+    ``min_hours`` distinct clock hours are dropped.
     """
     ts_us = F.unix_micros("ts")
-    exploded = series.select(
-        *keys, "value", hour_of("ts").alias("_hour"),
-        F.explode(_window_anchors(ts_us, first, last)).alias("_a"),
-    )
-    agg = exploded.groupBy(*keys, "_a").agg(
-        F.median("value").alias("median"),
-        F.count("*").alias("n_points"),
-        F.count_distinct("_hour").alias("n_hours"),
-    )
-    return agg.where(F.col("n_hours") >= min_hours).select(
-        *keys, F.timestamp_micros(F.col("_a")).alias("anchor"), "median", "n_points", "n_hours"
-    )
+    grid = F.floor(ts_us / G_US)
+    past = ts_us - grid * G_US
+    pieces = series.select(
+        *keys, "value", hour_of("ts").alias("_hour"), F.when(past == 0, grid - 1).otherwise(grid).alias("_piece"),
+        ((past > 0) & (past < SECOND_US)).alias("_apart"),
+    ).groupBy(*keys, "_piece", "_apart").agg(
+        F.sort_array(F.collect_list("value")).alias("_values"), F.collect_set("_hour").alias("_hours"))
+    # last anchor whose window holds the piece
+    reach = (F.col("_piece") + F.when(F.col("_apart"), 3).otherwise(4)) * G_US
+    n = F.size("_values")
+    anchors = F.filter(F.sequence((F.col("_piece") + 1) * G_US, reach, F.lit(G_US)), lambda a: (a >= first) & (a <= last))
+    windows = pieces.select(
+        *keys, F.explode(anchors).alias("_a"), n.alias("_n"), "_hours",
+        F.get("_values", F.floor((n - 1) / 2)).alias("_low"), F.get("_values", F.floor(n / 2)).alias("_high"),
+    ).groupBy(*keys, "_a").agg(
+        F.min("_low").alias("low"), F.max("_high").alias("high"), F.sum("_n").alias("n_points"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_hours")))).cast("bigint").alias("n_hours"),
+    ).where(F.col("n_hours") >= min_hours)
+    number = (F.col("_a") / G_US).cast("bigint")
+    of_piece = windows.select(
+        *keys, F.explode(F.sequence(number - 4, number - 1)).alias("_piece"),
+        F.struct("_a", "low", "high", "n_points", "n_hours").alias("_w"),
+    ).groupBy(*keys, "_piece").agg(F.collect_list("_w").alias("_windows"))
+
+    def part(w: Column) -> Column:
+        upto = F.size(F.filter("_values", lambda v: v <= w["low"]))
+        return F.struct(w.alias("w"), upto.alias("upto"), F.filter("_values", lambda v: (v > w["low"]) & (v < w["high"])).alias("between"))
+
+    parts = pieces.join(of_piece, [*keys, "_piece"]).select(
+        *keys, F.inline(F.transform(F.filter("_windows", lambda w: w["_a"] <= reach), part)))
+    merged = parts.groupBy(*keys, "w").agg(F.sum("upto").alias("upto"), F.sort_array(F.flatten(F.collect_list("between"))).alias("between"))
+
+    def ranked(rank: Column) -> Column:
+        place = rank - F.col("upto")
+        return F.when(place <= 0, F.col("w.low")).otherwise(F.coalesce(F.get("between", place - 1), F.col("w.high")))
+
+    middle = (ranked(F.floor((F.col("w.n_points") + 1) / 2)) + ranked(F.floor(F.col("w.n_points") / 2) + 1)) / 2
+    return merged.select(*keys, F.timestamp_micros("w._a").alias("anchor"), middle.alias("median"), "w.n_points", "w.n_hours")
 
 
 def median_24h_6h(points: DataFrame, as_of, days_back: int = 5, signals=(PULSE_COUNT,)) -> DataFrame:
