@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.names import database_prefix
-from fleetlens.functions.timegrid import day_of, lit_ts
+from fleetlens.functions.timegrid import lit_ts
+from fleetlens.operators.interpolate import pulse_counts_at_levels
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.lineage import materialize
 from fleetlens.operators.store import append_new_points, store_view, usable, write_points
@@ -46,47 +47,10 @@ def fill_level_medians(points: DataFrame, as_of, days_back: int) -> DataFrame:
         "machine", "anchor", F.col("median").alias("median_level"), F.col("n_points").alias("n_levels"), "n_hours")
 
 
-def pulse_counts_at_levels(levels: DataFrame, pulses: DataFrame) -> DataFrame:
-    """The pulse count at every distinct time of ``levels`` or ``pulses``, of machines that have both.
-
-    Between two counter points the count is linear in time, after the last one it stays, before the first one
-    there is none.  The neighbours are searched within each day; a summary with one row per machine and day
-    brings in those of other days, so no task holds the whole history of a machine.
-    """
-    rows = levels.select("machine", "ts", F.lit(None).cast("double").alias("count"), F.lit(True).alias("level")).unionByName(
-        pulses.select("machine", "ts", F.col("value").alias("count"), F.lit(False).alias("level")))
-    times = rows.withColumn("day", day_of("ts")).repartition("machine", "day").groupBy("machine", "day", "ts").agg(
-        F.max("count").alias("count"), F.max("level").alias("level"),
-    ).withColumn("point", F.when(F.col("count").isNotNull(), F.struct("ts", "count")))
-
-    by_day = Window.partitionBy("machine").orderBy("day")
-    days = times.groupBy("machine", "day").agg(
-        F.min("point").alias("first"), F.max("point").alias("last"), F.max("level").alias("level"),
-    ).select(
-        "machine", "day",
-        F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
-        F.max("level").over(Window.partitionBy("machine")).alias("has_levels"),
-    ).where("has_levels")
-
-    within = Window.partitionBy("machine", "day").orderBy("ts")
-    near = times.select(
-        "machine", "day", "ts",
-        F.last("point", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("point", ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
-    ).join(days, ["machine", "day"]).select(
-        "machine", "ts", F.coalesce("before", "earlier").alias("b"), F.coalesce("after", "later").alias("a"))
-    passed = F.unix_micros("ts") - F.unix_micros("b.ts")
-    span = F.unix_micros("a.ts") - F.unix_micros("b.ts")
-    between = F.col("b.count") + (F.col("a.count") - F.col("b.count")) * passed / span
-    count = F.when((passed == 0) | F.col("a").isNull(), F.col("b.count")).otherwise(between)
-    return near.where(F.col("b").isNotNull()).select("machine", "ts", count.alias("value"))
-
-
 def pulse_count_medians(points: DataFrame, as_of, days_back: int) -> DataFrame:
     """24-hour medians every 6 hours of the pulse count, interpolated at the times of the fill level first."""
     first, last = anchor_bounds(as_of, days_back)
-    counts = pulse_counts_at_levels(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back))
+    counts = pulse_counts_at_levels(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back), ["machine"])
     return rolling_median(counts, ["machine"], first, last).select(
         "machine", "anchor", F.col("median").alias("median_pulses"), F.col("n_points").alias("n_times"), "n_hours")
 

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import SIX_HOURS, data_clock, hour_of, lit_ts
-from fleetlens.operators.lineage import materialize
+from fleetlens.operators.interpolate import pulse_counts_at_levels
 from fleetlens.operators.joins import broadcast_if_small, interval_join
-from fleetlens.operators.store import store_view, usable
+from fleetlens.operators.lineage import materialize
+from fleetlens.operators.store import append_new_points, store_view, usable, write_points
 from fleetlens.plans.oracle import USABLE
 from fleetlens.plans.profiles import BAND_HIGH, BAND_LOW, PULSE_COUNT, pair_readings
 from fleetlens.session import use_utc
@@ -126,13 +127,6 @@ def anchor_bounds(as_of, days_back: int):
     return first, last
 
 
-def _window_anchors(ts_us: Column, first: Column, last: Column) -> Column:
-    """Anchors a of the grid with a - 24 h + 1 s <= ts <= a, limited to [first, last]."""
-    lo = F.greatest(F.ceil(ts_us / G_US) * G_US, first)
-    hi = F.least(F.floor((ts_us + DAY_US - SECOND_US) / G_US) * G_US, last)
-    return F.when(lo <= hi, F.sequence(lo, hi, F.lit(G_US)))
-
-
 def rolling_median(series: DataFrame, keys: list[str], first: Column, last: Column,
                    min_hours: int = MIN_HOURS) -> DataFrame:
     """Exact 24-hour medians on the 6-hour anchor grid.
@@ -563,9 +557,9 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
     """The fill-rate job for all machines not of version S1, as the store rows it publishes.
 
     Per collector interval: the fill level inside the interval, its 24-hour medians and those of
-    the pulse counter on the interval's own anchor grid (counted back from the interval end,
-    four per whole day), the pulse counts interpolated onto the level medians, and the trailing
-    fill rates.  Every stage reads the whole interval; only intervals with level data after the
+    the pulse counts, interpolated at the times of the levels first, on the interval's own anchor
+    grid (counted back from the interval end, four per whole day), the pulse medians interpolated
+    onto the level medians, and the trailing fill rates.  Every stage reads the whole interval; only intervals with level data after the
     level horizon are processed, and each stage saves only its horizon: level after
     ``as_of - (days_back + 1)``, medians after ``as_of - (days_back + 2)``, rates after
     ``as_of - (days_back + 1)`` days, never before the interval start.  Names carry the
@@ -578,8 +572,10 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
     intervals = materialize(collector_intervals(swaps, machines, as_of, days_back).join(
         fr.select(F.col("machine_nr").alias("machine"), "source_nr"), "machine"
     ).select("machine", "seq", "start_ts", "end_ts", "source_nr"))
+    # no stage needs a point from before the first interval
+    earliest = F.lit(intervals.agg(F.min("start_ts")).first()[0]).cast("timestamp")
     level_horizon = F.greatest(lit_ts(as_of) - F.make_interval(days=F.lit(days_back + 1)), F.col("start_ts"))
-    levels = materialize(interval_join(fill_level(points, as_of, None).select("machine", "ts", "level"), intervals).select(
+    levels = materialize(interval_join(fill_level(points, as_of, None, earliest).select("machine", "ts", "level"), intervals).select(
         "machine", "seq", "ts", "level", (F.col("ts") > level_horizon).alias("fresh")))
     active = broadcast_if_small(levels.where("fresh").select("machine", "seq").distinct())
     iv = intervals.join(active, ["machine", "seq"], "left_semi")
@@ -588,20 +584,17 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
     whole_days = F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / DAY_US)
     grid = broadcast_if_small(iv.select("machine", "seq", end_us.alias("_last"), (end_us - (whole_days * 4 - 1) * G_US).alias("_first"))
                               .where(whole_days >= 1))
-    lvl = levels.select("machine", "seq", "ts", F.col("level").alias("value")).join(grid, ["machine", "seq"])
-    pulse_pts = usable(store_view(points.where((F.col("signal") == PULSE_COUNT) & (F.col("ts") <= lit_ts(as_of)))))
-    pls = interval_join(pulse_pts.select("machine", "ts", "value"), iv.select("machine", "seq", "start_ts", "end_ts")).select(
-        "machine", "seq", "ts", "value").join(grid, ["machine", "seq"])
+    pulse_pts = usable(store_view(points.where((F.col("signal") == PULSE_COUNT) & F.col("ts").between(earliest, lit_ts(as_of)))))
+    pulses = interval_join(pulse_pts.select("machine", "ts", "value"), iv.select("machine", "seq", "start_ts", "end_ts")).select(
+        "machine", "seq", "ts", "value")
 
     def medians(df):
-        ts_us = F.unix_micros("ts")
-        ex = df.select("machine", "seq", "value", hour_of("ts").alias("_hour"),
-                       F.explode(_window_anchors(ts_us, F.col("_first"), F.col("_last"))).alias("_a"))
-        agg = ex.groupBy("machine", "seq", "_a").agg(F.median("value").alias("value"), F.count_distinct("_hour").alias("_h"))
-        return agg.where(F.col("_h") >= MIN_HOURS).select("machine", "seq", F.timestamp_micros("_a").alias("ts"), "value")
-
-    level_med = medians(lvl)
-    pulse_med = medians(pls)
+        keys = ["machine", "seq"]
+        found = rolling_median(df.join(grid, keys), [*keys, "_first", "_last"], F.col("_first"), F.col("_last"))
+        return found.select(*keys, F.col("anchor").alias("ts"), F.col("median").alias("value"))
+
+    level_med = medians(levels.select("machine", "seq", "ts", F.col("level").alias("value")))
+    pulse_med = medians(pulse_counts_at_levels(levels, pulses, ["machine", "seq"]))
     interp = interpolate_onto(level_med, pulse_med, ["machine", "seq"])
     rates = trailing_fill_rate(interp, ["machine", "seq"])
     names = intervals.select("machine", "seq", "start_ts", F.concat(F.lit("s"), F.col("source_nr"), F.lit(".")).alias("_prefix"))
@@ -626,14 +619,21 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
 
 
 def run_bucket_fill_rate(spark: SparkSession, base: str, as_of=None, days_back: int | None = None,
-                         store_path: str | None = None) -> DataFrame:
-    """Run the fill-rate job; with ``store_path`` the published rows are also appended to the
-    store (partitioned by machine and date)."""
+                         only: list[str] | None = None, store_path: str | None = None) -> DataFrame:
+    """Run the fill-rate job, for all machines or ``only`` some.
+
+    With ``store_path`` the published rows are also written to that store: fill levels only where it has none at that
+    time, medians and rates replacing those of earlier runs.
+    """
     points, swaps, machines = _load(spark, base, "signal_points", "swap_events", "machines")
     as_of, days_back = _clock(points, as_of, days_back)
+    if only is not None:
+        points, swaps = (df.where(F.col("machine").isin(only)) for df in (points, swaps))
+        machines = machines.where(F.col("machine_nr").isin(only))
     rows = bucket_fill_rate(points, swaps, machines, as_of, days_back)
     if store_path:
-        from fleetlens.operators.store import write_points
-
-        write_points(rows, store_path)
+        rows = materialize(rows)
+        level = F.col("signal").endswith(FILL_LEVEL_SIGNAL)
+        append_new_points(rows.where(level), store_path)
+        write_points(rows.where(~level), store_path)
     return rows
