@@ -8,7 +8,9 @@ tables of its own, and a query that finds too few vectors is compared with all o
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,13 +21,29 @@ from fleetlens.llm.components import saved
 from fleetlens.session import table_path
 
 NEIGHBOURS = 20
-#: Tables, projections per table, cell width for vectors of length one, and buckets visited per table.  On
-#: vectors without any structure (the hardest case) this finds over 95 % of the true 20 nearest.
-TABLES, PROJECTIONS, WIDTH, PROBES, SEED = 2, 5, 2.0, 90, 11
+SEED = 11
+
+
+class Hashing(NamedTuple):
+    """Tables, projections per table, cell width for vectors of length one, and buckets visited per table.
+
+    The defaults are for vectors without any structure, the hardest case: they find over 95 % of the true 20 nearest,
+    but visit most vectors.  Clustered vectors need far fewer visits; :func:`measured` shows what other numbers give.
+    """
+
+    tables: int = 2
+    projections: int = 5
+    width: float = 2.0
+    probes: int = 90
+
+
 #: Most vectors of either side that one group compares at once.
 BLOCK = 4096
 
-STEPS = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
+@cache
+def steps(projections: int) -> np.ndarray:
+    """All ways to a neighbouring bucket, the bucket itself included."""
+    return np.array(list(product((-1, 0, 1), repeat=projections)))
 
 
 def usable(vector: Column) -> Column:
@@ -34,31 +52,40 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def cells(vectors: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+def cells(vectors: np.ndarray, table: int, hashing: Hashing) -> tuple[np.ndarray, np.ndarray]:
     """Cell numbers of each vector in ``table`` and its place (0 to 1) inside each cell."""
     random = np.random.default_rng([SEED, table])
-    at = (vectors @ random.standard_normal((vectors.shape[1], PROJECTIONS)) + random.uniform(0, WIDTH, PROJECTIONS)) / WIDTH
+    directions, shift = random.standard_normal((vectors.shape[1], hashing.projections)), random.uniform(0, hashing.width, hashing.projections)
+    at = (vectors @ directions + shift) / hashing.width
     whole = np.floor(at)
     return whole.astype(np.int64), at - whole
 
 
 def bucket(cell: np.ndarray) -> np.ndarray:
-    return (cell + 512) @ (1024 ** np.arange(PROJECTIONS, dtype=np.int64))
+    # numbers that wrap around only put more vectors into one bucket
+    return (cell + 512) @ (1024 ** np.arange(cell.shape[-1], dtype=np.int64))
 
 
-def probe_order(place: np.ndarray, probes: int = PROBES) -> np.ndarray:
-    """Indexes into ``STEPS``: the buckets with the smallest squared distance from the query to their cells."""
+def probe_order(place: np.ndarray, probes: int) -> np.ndarray:
+    """Indexes into :func:`steps`: the buckets with the smallest squared distance from the query to their cells."""
     up, down = (1 - place[:, None, :]) ** 2, place[:, None, :] ** 2
-    distance = np.where(STEPS == 1, up, np.where(STEPS == -1, down, 0.0)).sum(axis=2)
+    step = steps(place.shape[1])
+    distance = np.where(step == 1, up, np.where(step == -1, down, 0.0)).sum(axis=2)
     return np.argsort(distance, axis=1, kind="stable")[:, :probes]
 
 
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """Length of each row, also where the squares of its components are too small or too large for a double."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return largest * np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+
+
 def length_range(length):
     """Number of the range that holds ``length``; lengths in it differ by less than a factor of two."""
     return np.floor(np.log2(length) + 0.5).astype(np.int64)
 
 
-def _hashed(frames, longest: dict[int, float], probing: bool):
+def _hashed(frames, longest: dict[int, float], probing: bool, hashing: Hashing):
     """Rows (``table``, ``bucket``, ``class``, ``vector``): one per table, or one per visited bucket.
 
     ``longest`` has the largest length of each range; a query visits the tables of all ranges.
@@ -68,25 +95,40 @@ def _hashed(frames, longest: dict[int, float], probing: bool):
         if frame.empty:
             continue
         vectors = np.stack(frame["vector"].to_numpy()).astype(np.float64)
-        length = np.linalg.norm(vectors, axis=1, keepdims=True)
+        length = lengths_of(vectors)
         own = np.searchsorted(ranges, length_range(length[:, 0]))
         # one more component turns the largest inner product into the smallest distance
         scale = length if probing else np.array([longest[r] for r in ranges])[own][:, None]
         unit = np.hstack([vectors / scale, np.sqrt(np.maximum(0, 1 - (length / scale) ** 2))])
-        for table in range(TABLES):
-            cell, place = cells(unit, table)
+        for table in range(hashing.tables):
+            cell, place = cells(unit, table, hashing)
             if probing:
-                codes = bucket(cell[:, None, :] + STEPS[probe_order(place)])
+                codes = bucket(cell[:, None, :] + steps(hashing.projections)[probe_order(place, hashing.probes)])
             else:
                 codes = bucket(cell)[:, None]
             rows = np.repeat(np.arange(len(frame)), codes.shape[1])
             for number in range(len(ranges)) if probing else [own[rows]]:
                 yield pd.DataFrame({
-                    "table": number * TABLES + table, "bucket": codes.ravel(),
+                    "table": number * hashing.tables + table, "bucket": codes.ravel(),
                     "class": frame["class"].to_numpy()[rows], "vector": frame["vector"].to_numpy()[rows],
                 })
 
 
+def measured(vectors: np.ndarray, queries: np.ndarray, hashing: Hashing, count: int = NEIGHBOURS) -> tuple[float, float]:
+    """Recall and share of vectors compared for rows ``queries`` of a sample of ``vectors`` that fits into memory."""
+    unit = vectors / lengths_of(vectors)
+    seen = np.zeros((len(queries), len(unit)), bool)
+    for table in range(hashing.tables):
+        cell, place = cells(unit, table, hashing)
+        own = cell[queries][:, None, :] + steps(hashing.projections)[probe_order(place[queries], hashing.probes)]
+        seen |= np.stack([np.isin(bucket(cell), codes) for codes in bucket(own)])
+    scores = unit[queries] @ unit.T
+    seen[np.arange(len(queries)), queries] = False
+    scores[np.arange(len(queries)), queries] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :count]
+    return float(np.take_along_axis(seen, best, 1).mean()), float(seen.mean())
+
+
 def _best(base: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
     """The ``count`` largest inner products of each query with the vectors of one group."""
     if base.empty or queries.empty:
@@ -120,7 +162,8 @@ def _compared(base: DataFrame, probes: DataFrame, count: int) -> DataFrame:
     ).applyInPandas(lambda b, q: _best(b, q, count), "query long, found long, score double")
 
 
-def nearest(df: DataFrame, id_col: str, vector_col: str, is_query: Column, count: int = NEIGHBOURS) -> DataFrame:
+def nearest(df: DataFrame, id_col: str, vector_col: str, is_query: Column, count: int = NEIGHBOURS,
+            hashing: Hashing = Hashing()) -> DataFrame:
     """(``query_id``, ``rank`` from 1, ``vec_id``, ``score``): the nearest rows found for each query row.
 
     ``is_query`` is a condition on the column ``id``; every other row is a candidate.  Ties go to the smaller id.
@@ -136,15 +179,16 @@ def nearest(df: DataFrame, id_col: str, vector_col: str, is_query: Column, count
         first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("class", F.get("ids", F.lit(0)))
     )
     asked = rows.where(is_query).join(classes.select("vector", "class"), "vector").select("id", "class")
-    norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    lengths = classes.select(F.sqrt(norm).alias("length")).groupBy(F.floor(F.log2("length") + 0.5).alias("range"))
+    largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + (x / F.col("largest")) * (x / F.col("largest")))
+    lengths = classes.withColumn("largest", largest).select((F.col("largest") * F.sqrt(squares)).alias("length")).groupBy(F.floor(F.log2("length") + 0.5).alias("range"))
     longest = {r["range"]: r["longest"] for r in lengths.agg(F.max("length").alias("longest")).collect()}
 
     kind = classes.schema["vector"].dataType.simpleString()
     schema = f"table int, bucket long, class long, vector {kind}"
-    base = classes.select("class", "vector").mapInPandas(lambda f: _hashed(f, longest, False), schema)
+    base = classes.select("class", "vector").mapInPandas(lambda f: _hashed(f, longest, False, hashing), schema)
     searched = classes.join(asked.select("class").distinct(), "class").select("class", "vector")
-    probes = searched.mapInPandas(lambda f: _hashed(f, longest, True), schema)
+    probes = searched.mapInPandas(lambda f: _hashed(f, longest, True, hashing), schema)
 
     ranked = lambda key, id_name: Window.partitionBy(key).orderBy(F.desc("score"), id_name)
 

@@ -108,3 +108,26 @@ def test_nearest_vectors_of_a_small_table_and_beside_a_very_long_one(spark):
     np.fill_diagonal(scores, -np.inf)
     best = {(q, int(i)) for q in range(0, 2000, 20) for i in np.argsort(-scores[q])[:20]}
     assert len(got) == 2000 and len(got & best) >= 0.93 * 2000
+
+
+def test_clustered_vectors_need_few_comparisons(spark):
+    random = np.random.default_rng(9)
+    centres = random.standard_normal((60, 32))
+    vectors = np.repeat(centres, 50, axis=0) + 0.25 * random.standard_normal((3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hashing, queries = ann.Hashing(tables=3, projections=6, width=0.8, probes=40), np.arange(0, 3000, 20)
+    recall, share = ann.measured(vectors, queries, hashing)
+    assert recall >= 0.9 and share < 0.2
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "k long, v array<double>")
+    found = {(r.query_id, r.vec_id) for r in ann.nearest(df, "k", "v", F.col("id") % 20 == 0, hashing=hashing).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in queries.tolist() for i in np.argsort(-scores[q])[:20]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
+def test_nearest_of_vectors_too_short_or_long_to_be_squared(spark):
+    rows = [(i, [x * 10.0**e, 10.0**e]) for i, (x, e) in enumerate([(1, -170), (2, -170), (1, 150), (3, 150), (-1, 0)])]
+    found = ann.nearest(spark.createDataFrame(rows, "k long, v array<double>"), "k", "v", F.col("id") >= 0, 4).collect()
+    assert len(found) == 20
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 2] == [3, 1, 0, 4]
