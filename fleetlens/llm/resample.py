@@ -160,7 +160,8 @@ def resample(
     )
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # sorting reads its input twice, the first time to find the partitions' limits
+    scored = materialize(weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))))
     order = [F.col("n_words") < least_words, F.desc("score"), F.col("id")]
     # sorted rows are numbered inside their partition, and partitions by the rows before them
     numbered = materialize(scored.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
