@@ -1,7 +1,8 @@
 """Keyed table maintenance on plain Parquet: last-wins upsert, insert-if-absent, versions.
 
 Parquet has no ``MERGE``; an upsert is an anti join of the old table against the new keys plus
-the new rows, written to a new version folder so readers of the old version are never disturbed.
+the new rows, written to a new version folder so readers of the old version are never disturbed.  Large
+tables are kept in buckets of their keys, of which an upsert rewrites only those that change.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.operators.lineage import materialize
+
 PUBLISHED = "version long, folder string"
 
 
@@ -109,6 +112,10 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
         folder = f"data/{uuid.uuid4()}"
         df.write.parquet(f"{root.rstrip('/')}/{folder}")
         folders[name] = folder
+    return _publish(spark, root, version, folders)
+
+
+def _publish(spark: SparkSession, root: str, version: int, folders: dict[str, str]) -> int:
     entry = spark.createDataFrame([(version + 1, name, folder) for name, folder in folders.items()], PUBLISHED_TABLES)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
     return version + 1
@@ -118,3 +125,45 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The current tables of :func:`publish_tables` by name; empty if none were published."""
     _, folders = _published(spark, root)
     return {name: spark.read.parquet(f"{root.rstrip('/')}/{folder}") for name, folder in folders.items()}
+
+
+BUCKETS = 64
+
+
+def _bucket_number(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def upsert_buckets(new: DataFrame, root: str, keys: list[str], buckets: int = BUCKETS) -> list[int]:
+    """Upsert rows with unique ``keys`` into a table that is kept in buckets of its keys; returns those rewritten.
+
+    Only buckets with a row that is new or differs from the stored one are written again, all of them in one job, and
+    become current at once; the others keep their files.  ``buckets`` counts when the table is created; a bucket should
+    hold some hundred megabytes.  NULL keys equal each other.
+    """
+    spark, root = new.sparkSession, root.rstrip("/")
+    version, folders = _published(spark, root)
+    if folders:
+        buckets = int(next(iter(folders)).split("/")[1])
+    number = _bucket_number(keys, buckets)
+    stored = read_buckets(spark, root)
+    changed = materialize(new if stored is None else new.select(*stored.columns).subtract(stored))
+    touched = sorted(row[0] for row in changed.select(number).distinct().collect())
+    if not touched:
+        return []
+    rows = changed
+    held = [f"{root}/{folders[f'{k}/{buckets}']}" for k in touched if f"{k}/{buckets}" in folders]
+    if held:
+        old, fresh = spark.read.schema(changed.schema).parquet(*held), changed.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        rows = old.join(fresh, same, "left_anti").unionByName(changed)
+    folder = f"data/{uuid.uuid4()}"
+    rows.withColumn("_bucket", number).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{root}/{folder}")
+    _publish(spark, root, version, folders | {f"{k}/{buckets}": f"{folder}/_bucket={k}" for k in touched})
+    return touched
+
+
+def read_buckets(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a table kept by :func:`upsert_buckets`, or None if there is none yet."""
+    _, folders = _published(spark, root)
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{folder}" for folder in folders.values()]) if folders else None

@@ -6,8 +6,8 @@ import os
 import pytest
 
 from fleetlens.operators.store import read_store, write_points
-from fleetlens.operators.upsert import latest_version, published_tables, write_version
-from fleetlens.plans import facts
+from fleetlens.operators.upsert import latest_version, published_tables, read_buckets, upsert_buckets, write_version
+from fleetlens.plans import documents, facts
 
 
 def test_second_write_adds_a_version(spark, scratch):
@@ -57,3 +57,26 @@ def test_handlers_keep_each_others_cursors_and_errors_count_once(spark, sf001, s
     assert first.items() <= again.items()
     bad = published_tables(spark, scratch + "/state")["quarantine"].where("handler = 'laser'")
     assert sum(r.copies for r in bad.collect()) == sum(n for _, n in first.values())
+
+
+def test_upsert_rewrites_only_the_buckets_that_change(spark, scratch):
+    schema = "k string, n long, v double"
+    rows = {("a" * (i % 3), i): float(i) for i in range(200)} | {(None, 5): 1.0, ("x", None): None}
+    frame = lambda d: spark.createDataFrame([(*k, v) for k, v in d.items()], schema)
+    held = lambda: {(r.k, r.n): r.v for r in read_buckets(spark, scratch).collect()}
+    assert read_buckets(spark, scratch) is None
+    assert len(upsert_buckets(frame(rows), scratch, ["k", "n"], buckets=8)) == 8 and held() == rows
+    before = set(read_buckets(spark, scratch).inputFiles())
+    # one key changes, and the whole table is delivered again
+    rows[None, 5] = 2.0
+    assert len(upsert_buckets(frame(rows), scratch, ["k", "n"])) == 1 and held() == rows
+    assert len(before - set(read_buckets(spark, scratch).inputFiles())) == 1
+    assert upsert_buckets(frame(rows), scratch, ["k", "n"]) == []
+    rows["new", 1] = 3.0
+    assert len(upsert_buckets(frame({("new", 1): 3.0}), scratch, ["k", "n"])) == 1 and held() == rows
+    assert read_buckets(spark, scratch).count() == len(rows)
+
+
+def test_limits_of_documents_are_upserted(spark, odd, scratch):
+    out = documents.run_limit_upsert(spark, odd, scratch)
+    assert sorted(map(str, read_buckets(spark, scratch).collect())) == sorted(map(str, out.collect()))
