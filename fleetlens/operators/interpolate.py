@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import day_of
 
 
-def pulse_counts_at_levels(levels: DataFrame, pulses: DataFrame, keys: list[str]) -> DataFrame:
+def pulse_counts_at_levels(levels: DataFrame, pulses: DataFrame, keys: Sequence[str] = ("machine",)) -> DataFrame:
     """The pulse count at every distinct time of ``levels`` or ``pulses``, of keys (such as machines) that have both.
 
     Between two counter points the count is linear in time, after the last one it stays, before the first one
