@@ -593,8 +593,9 @@ def bucket_fill_rate(points: DataFrame, swaps: DataFrame, machines: DataFrame, a
         found = rolling_median(df.join(grid, keys), [*keys, "_first", "_last"], F.col("_first"), F.col("_last"))
         return found.select(*keys, F.col("anchor").alias("ts"), F.col("median").alias("value"))
 
-    level_med = medians(levels.select("machine", "seq", "ts", F.col("level").alias("value")))
-    pulse_med = medians(pulse_counts_at_levels(levels, pulses, ["machine", "seq"]))
+    # one row per anchor; both are saved and then joined for the rates
+    level_med = materialize(medians(levels.select("machine", "seq", "ts", F.col("level").alias("value"))))
+    pulse_med = materialize(medians(pulse_counts_at_levels(levels, pulses, ["machine", "seq"])))
     interp = interpolate_onto(level_med, pulse_med, ["machine", "seq"])
     rates = trailing_fill_rate(interp, ["machine", "seq"])
     names = intervals.select("machine", "seq", "start_ts", F.concat(F.lit("s"), F.col("source_nr"), F.lit(".")).alias("_prefix"))
