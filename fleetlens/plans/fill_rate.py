@@ -2,10 +2,8 @@
 collector lifetime intervals from swap events, pulse counts interpolated onto the level series,
 and the fill rate as the slope of level over trailing pulse windows.
 
-All stages are DataFrames in one plan; only the published signals are written.  Rolling windows
-are expressed as an explode onto the 6-hour anchor grid (each point lands in at most five
-windows) followed by one aggregate, and the trailing pulse windows as an equi-join on pulse
-buckets, so no step compares all pairs inside a machine or interval.
+All stages are DataFrames in one plan; only the published signals are written.  Rolling windows and
+trailing pulse windows add up sums of pieces, so no step compares all pairs inside a machine or interval.
 """
 
 from __future__ import annotations
@@ -435,40 +433,47 @@ def run_pulse_interpolation(spark: SparkSession, base: str, as_of=None, days_bac
     return pulse_interpolation(points, as_of, days_back)
 
 
+def _regression_sums(x: Column, rows) -> Column:
+    """Sums for the slope of ``a_value`` on ``x`` over the window ``rows``, with its first and last row in time."""
+    y, row = F.col("a_value"), F.struct("ts", "gp")
+    parts = {"n": F.count("*"), "x": F.sum(x), "y": F.sum(y), "xy": F.sum(x * y), "xx": F.sum(x * x),
+             "first": F.min(row), "last": F.max(row)}
+    return F.struct(*[part.over(rows).alias(name) for name, part in parts.items()])
+
+
 def trailing_fill_rate(rows: DataFrame, keys: list[str], conditions=FILL_RATE_CONDITIONS) -> DataFrame:
     """Slope of ``a_value`` on ``gp`` over the trailing open pulse window ``(gp_x - g, gp_x)``.
 
-    ``rows`` has ``keys``, ``ts``, ``a_value`` and ``gp``.  Rows with equal gp inside a key keep
-    the earliest.  For every row with ``gp > g`` the window's rows are found by an equi-join on
-    pulse buckets of width ``g`` (the window touches the row's bucket and the one before), so each
-    row meets only its neighbours.  The rate is NULL for an empty window or when the pulse
-    spread, latest minus earliest in time, is below the condition's minimum.
+    ``rows`` has ``keys``, ``ts``, ``a_value`` and ``gp``.  Rows with equal gp inside a key keep the earliest.  The rate
+    is NULL for an empty window or when the pulse spread, latest minus earliest in time, is below the condition's minimum.
+
+    The pulse count is cut into pieces of width ``g``, so a row's window is the end of one piece and the start of the
+    next.  Running sums from both ends of each piece give every window by one addition: rows are never paired, nothing is
+    subtracted from long sums, and one shuffle serves all conditions.
     """
-    r = rows.where(F.col("a_value").isNotNull() & F.col("gp").isNotNull())
+    r = rows.where(F.col("a_value").isNotNull() & F.col("gp").isNotNull()).repartition(*keys)
     r = r.groupBy(*keys, "gp").agg(F.min_by(F.struct("ts", "a_value"), "ts").alias("_f")).select(
         *keys, F.col("_f.ts").alias("ts"), F.col("_f.a_value").alias("a_value"), "gp"
     )
-    conds = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(s).alias("s")) for g, s in conditions])
-    rc = r.select("*", F.explode(conds).alias("_c")).select(*keys, "ts", "a_value", "gp", "_c.g", "_c.s")
-    x = rc.where(F.col("gp") > F.col("g")).select(
-        *keys, "g", "s", F.col("ts").alias("x_ts"), F.col("gp").alias("x_gp"),
-        F.floor(F.col("gp") / F.col("g")).alias("_bk"),
-    )
-    y = rc.select(
-        *keys, "g", F.col("ts").alias("y_ts"), F.col("gp").alias("y_gp"), F.col("a_value").alias("y_a"),
-        F.explode(F.array(F.floor(F.col("gp") / F.col("g")), F.floor(F.col("gp") / F.col("g")) + 1)).alias("_bk"),
-    )
-    cond = [x[k] == y[k] for k in keys] + [x["g"] == y["g"], x["_bk"] == y["_bk"],
-                                           y["y_gp"] > x["x_gp"] - x["g"], y["y_gp"] < x["x_gp"]]
-    joined = x.join(y, cond, "left").select(*[x[k] for k in keys], x["g"], x["s"], "x_ts", "y_ts", "y_gp", "y_a")
-    agg = joined.groupBy(*keys, "g", "s", "x_ts").agg(
-        F.count("y_ts").alias("_n"),
-        F.regr_slope("y_a", "y_gp").alias("_slope"),
-        (F.max_by("y_gp", "y_ts") - F.min_by("y_gp", "y_ts")).alias("_spread"),
-    )
-    rate = F.when((F.col("_n") == 0) | (F.col("_spread") < F.col("s")), F.lit(None)).otherwise(F.col("_slope"))
-    return agg.select(*keys, F.col("x_ts").alias("ts"), F.col("g").cast("int").alias("gp_window"),
-                      rate.cast("double").alias("fill_rate"))
+    everything_before, gp = Window.unboundedPreceding, F.col("gp")
+    by_pulse = Window.partitionBy(*keys).orderBy("gp")
+    rates = []
+    for g, min_spread in conditions:
+        r = r.withColumn("_piece", F.floor(gp / g))
+        piece = Window.partitionBy(*keys, "_piece")
+        x = gp - F.col("_piece") * g
+        r = r.withColumn("_start", _regression_sums(x, piece.orderBy("gp").rowsBetween(everything_before, -1)))
+        r = r.withColumn("_end", F.struct("_piece", _regression_sums(x - g, piece.orderBy(F.desc("gp")).rowsBetween(everything_before, 0)).alias("sums")))
+        # the window's first row is the one after the last row that lies g or more behind
+        r = r.withColumn("_next", F.lead("_end").over(by_pulse)).withColumn("_first", F.coalesce(
+            F.last("_next").over(by_pulse.rangeBetween(everything_before, -g)), F.first("_end").over(by_pulse)))
+        end = F.when(F.col("_first._piece") < F.col("_piece"), F.col("_first.sums"))
+        n, sx, sy, sxy, sxx = (F.coalesce(f"_start.{c}", F.lit(0)) + F.coalesce(end[c], F.lit(0)) for c in ("n", "x", "y", "xy", "xx"))
+        spread = F.greatest("_start.last", end["last"])["gp"] - F.least("_start.first", end["first"])["gp"]
+        rate = F.when(spread >= min_spread, F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx))
+        r = r.withColumn(f"_rate{g}", rate).drop("_piece", "_start", "_end", "_next", "_first")
+        rates.append(F.struct(F.lit(g).cast("int").alias("gp_window"), F.col(f"_rate{g}").alias("fill_rate")))
+    return r.select(*keys, "ts", "gp", F.inline(F.array(*rates))).where("gp > gp_window").drop("gp")
 
 
 def fill_rate_trailing(points: DataFrame, swaps: DataFrame, machines: DataFrame, as_of, days_back: int = 5) -> DataFrame:
