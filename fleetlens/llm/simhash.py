@@ -22,6 +22,8 @@ MAX_BITS = 4
 BLOCK = 1 << 16
 #: Longest index list whose pairs are joined directly; longer ones are linked block by block.
 LIST_ROWS = 100
+#: Distinct fingerprints that one task puts into the index.
+PRINTS_PER_TASK = 10_000
 
 
 def text_fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -96,7 +98,9 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS, list_rows: int = LI
     keys = F.explode(
         F.array(*[F.struct(F.lit(i).alias("set"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(masks)])
     )
-    index = classes.select("fingerprint", "first_id", keys.alias("_k")).select("fingerprint", "first_id", "_k.set", "_k.bytes")
+    # each fingerprint becomes many index rows, so tasks are cut by rows; by their bytes a few would hold them all
+    spread = classes.repartition(max(1, -(-classes.count() // PRINTS_PER_TASK)), "fingerprint")
+    index = spread.select("fingerprint", "first_id", keys.alias("_k")).select("fingerprint", "first_id", "_k.set", "_k.bytes")
     repeated = index.groupBy("set", "bytes").agg(F.count("*").alias("n")).where("n > 1")
     listed = saved(index.join(repeated, ["set", "bytes"]))
 
