@@ -78,16 +78,10 @@ def _forest(prints: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[in
     return links
 
 
-def near_links(classes: DataFrame, max_bits: int = MAX_BITS, list_rows: int = LIST_ROWS) -> DataFrame:
-    """Links (``a``, ``b``) between ``classes`` (``fingerprint``, ``first_id``) of distinct fingerprints.
+def shared_lists(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Index rows (``set``, ``bytes``, ``fingerprint``, ``first_id``, ``n``) of the lists that hold ``n`` > 1 fingerprints.
 
-    Two fingerprints that differ in at most ``max_bits`` bits differ in at most as many of their eight bytes,
-    so they share at least ``8 - max_bits`` bytes at equal positions.  The inverted index lists each
-    fingerprint under every set of that many positional bytes; a pair that meets in a list has reached the
-    guaranteed number of matches, and only such pairs are verified bit by bit.
-
-    Pairs of short lists come from a join.  A list above ``list_rows`` is cut into blocks, each pair of blocks
-    is one group, and it returns a spanning forest of its links: connected as by all links, but linear in size.
+    Every fingerprint is listed under each set of ``8 - max_bits`` of its positional bytes.
     """
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must be between 0 and 7")
@@ -102,8 +96,22 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS, list_rows: int = LI
     spread = classes.repartition(max(1, -(-classes.count() // PRINTS_PER_TASK)), "fingerprint")
     index = spread.select("fingerprint", "first_id", keys.alias("_k")).select("fingerprint", "first_id", "_k.set", "_k.bytes")
     repeated = index.groupBy("set", "bytes").agg(F.count("*").alias("n")).where("n > 1")
-    listed = saved(index.join(repeated, ["set", "bytes"]))
+    # Spark sizes the index like the fingerprints before they were listed, and would send all of it to every executor
+    return index.join(repeated.hint("merge"), ["set", "bytes"])
 
+
+def near_links(classes: DataFrame, max_bits: int = MAX_BITS, list_rows: int = LIST_ROWS) -> DataFrame:
+    """Links (``a``, ``b``) between ``classes`` (``fingerprint``, ``first_id``) of distinct fingerprints.
+
+    Two fingerprints that differ in at most ``max_bits`` bits differ in at most as many of their eight bytes,
+    so they share at least ``8 - max_bits`` bytes at equal positions.  The inverted index lists each
+    fingerprint under every set of that many positional bytes; a pair that meets in a list has reached the
+    guaranteed number of matches, and only such pairs are verified bit by bit.
+
+    Pairs of short lists come from a join.  A list above ``list_rows`` is cut into blocks, each pair of blocks
+    is one group, and it returns a spanning forest of its links: connected as by all links, but linear in size.
+    """
+    listed = saved(shared_lists(classes, max_bits))
     short = listed.where(F.col("n") <= list_rows)
     left = short.select("set", "bytes", F.col("fingerprint").alias("fa"), F.col("first_id").alias("a"))
     right = short.select("set", "bytes", F.col("fingerprint").alias("fb"), F.col("first_id").alias("b"))

@@ -55,6 +55,12 @@ def test_components_of_a_chain_a_ring_and_odd_edges(spark):
     assert components.connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).isEmpty()
 
 
+def test_fingerprint_index_is_shuffled_not_broadcast(spark):
+    classes = spark.range(500).selectExpr("xxhash64(id) AS fingerprint", "id AS first_id")
+    plan = simhash.shared_lists(classes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_groups_of_odd_rows(spark):
     docs = odd_docs(spark)
     texts = [(r.doc_id, naive_fingerprint(r.text)) for r in docs.collect()]
