@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.lineage import materialize
-from fleetlens.operators.store import STORED, store_view
+from fleetlens.operators.store import KEY, STORED, dealt_out, store_view
 from fleetlens.operators.upsert import read_if_exists
 
 RUNS = "version long, run string, replaced array<struct<machine:string,dates:array<date>>>"
@@ -28,7 +28,7 @@ def lost_rows(points: DataFrame) -> DataFrame:
     ``repeats`` counts rows beyond the first of equal ones, ``replaced`` distinct rows that a later write has replaced.
     The rows are shuffled once, by point, which serves the first two of the three aggregates.
     """
-    rows = points.select(*COLUMNS).repartition("machine", "signal", "ts")
+    rows = dealt_out(points.select(*COLUMNS), *KEY)
     writes = rows.groupBy(*COLUMNS).agg(F.count("*").alias("n"))
     keys = writes.groupBy("machine", "signal", "ts").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     days = keys.groupBy("machine", F.to_date("ts").alias("day")).agg(

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from fleetlens.operators import compaction, store
 from fleetlens.plans import profiles as P
 from tests.oracle import assert_same
 
@@ -23,3 +26,17 @@ CASES = [
 def test_against_sql(spark, request, which, name, run, sql):
     base = request.getfixturevalue(which)
     assert_same(run(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("n,parts", [(0, 1), (95, 10), (200, 20)])
+def test_partitions_follow_the_number_of_points(spark, monkeypatch, n, parts):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 10)
+    points = spark.range(n).selectExpr(
+        "'m' AS machine", "'a' AS signal", "timestamp_seconds(id * 3600) AS ts", "1D AS value", "timestamp_seconds(0) AS written_at"
+    )
+    dealt = [store.store_view(points, partition=["machine", "ts"]), P.current_by_day(points), P.signal_quality_report(points),
+             compaction.lost_rows(points)]
+    for df in dealt:
+        plan = df._jdf.queryExecution().analyzed().toString()
+        assert re.findall(r"RepartitionByExpression .*\], (\d+)", plan) == [str(parts)]
+    assert dealt[0].count() == n
