@@ -1,24 +1,30 @@
-"""A signal store whose partitions can be compacted while others read it.
+"""A signal store that can be compacted while others read it.
 
-Under ``root`` every write has a folder of its own, ``data/run=<name>/machine=.../date=...``.  The table ``published``
-lists the runs that count and, for a compaction, the partitions whose earlier rows it replaces.  A run becomes visible
-with its entry, a single file, so one that stops half-way changes nothing, and the files that a reader has listed stay
-where they are.  One writer at a time is assumed.
+Points belong to partitions by machine and UTC day, which are compacted one by one.  A partition is often far too small for
+a file of its own, so files hold many of them: every write under ``root`` has a folder, ``data/run=<name>``, whose files
+are sorted by machine, signal and time and grow in number with the points, not with the machines and days.
+
+The table ``published`` lists the runs that count.  A compaction also lists the partitions whose earlier rows it replaces in
+``replaced/run=<name>``, and the files that hold nothing else, which are not opened any more.  A run becomes visible with its
+entry, a single file, so one that stops half-way changes nothing, and the files that a reader has listed stay where
+they are.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.lineage import materialize
-from fleetlens.operators.store import KEY, STORED, dealt_out, store_view
+from fleetlens.operators.store import KEY, ROWS_PER_TASK, dealt_out, store_view
 from fleetlens.operators.upsert import read_if_exists
 
-RUNS = "version long, run string, replaced array<struct<machine:string,dates:array<date>>>"
+#: ``emptied`` names the files left without a current row, NULL if the run is no compaction.
+RUNS = "version long, run string, emptied array<string>"
+POINTS = "machine string, signal string, ts timestamp, value double, written_at timestamp"
 COLUMNS = ["machine", "signal", "ts", "value", "written_at"]
 
 
@@ -38,45 +44,61 @@ def lost_rows(points: DataFrame) -> DataFrame:
         (F.col("n_distinct") - F.col("rows_after")).alias("replaced"), "rows_after")
 
 
-def _runs(spark: SparkSession, root: str) -> list:
-    log = read_if_exists(spark, f"{root.rstrip('/')}/published", RUNS)
-    return [] if log is None else log.orderBy("version").collect()  # one row per write
+def _runs(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_exists(spark, f"{root}/published", RUNS)
 
 
-def _write_run(points: DataFrame, root: str, replaced: list | None = None) -> None:
-    spark, root = points.sparkSession, root.rstrip("/")
-    runs, name = _runs(spark, root), uuid.uuid4().hex
-    out = points.select(*COLUMNS).withColumn("date", F.to_date("ts")).hint("rebalance", "machine", "date")
-    out.sortWithinPartitions("machine", "date", "signal", "ts").write.partitionBy("machine", "date").parquet(f"{root}/data/run={name}")
-    entry = spark.createDataFrame([((runs[-1]["version"] if runs else 0) + 1, name, replaced or [])], RUNS)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/published")
+def _in_files(points: DataFrame, n: int) -> DataFrame:
+    """``n`` points cut into the parts that become files, each a range of machine, signal and time."""
+    return points.select(*COLUMNS).repartitionByRange(max(1, -(-n // ROWS_PER_TASK)), *KEY)
 
 
-def append_points(points: DataFrame, root: str) -> None:
-    """Add points with their write times to the store; all of them become visible at once."""
-    _write_run(points, root)
+def _write_run(points: DataFrame, root: str, replaced: DataFrame | None = None, emptied: list[str] | None = None) -> None:
+    """Write points and publish them, with the partitions and files that they replace."""
+    spark, log, name = points.sparkSession, _runs(points.sparkSession, root), uuid.uuid4().hex
+    points.select(*COLUMNS).sortWithinPartitions(*KEY).write.parquet(f"{root}/data/run={name}")
+    if replaced is not None:
+        replaced.write.parquet(f"{root}/replaced/run={name}")
+    last = log.agg(F.max("version")).first()[0] if log is not None else 0
+    spark.createDataFrame([(last + 1, name, emptied)], RUNS).coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
-def _visible(runs: list) -> Column:
-    """Condition on folder names alone, so that replaced files are never opened."""
-    visible, earlier = F.col("run").isin([r["run"] for r in runs]), []
-    for run in runs:
-        if run["replaced"]:
-            gone = F.lit(False)
-            for part in run["replaced"]:
-                gone |= (F.col("machine") == part["machine"]) & F.col("date").isin(part["dates"])
-            visible &= ~(F.col("run").isin(earlier) & gone)
-        earlier.append(run["run"])
-    return visible
+def append_points(points: DataFrame, root: str) -> None:
+    """Add points with their write times to the store; all of them become visible at once."""
+    _write_run(_in_files(points, points.count()), root.rstrip("/"))
+
+
+def _in_partitions(rows: DataFrame, partitions: DataFrame, how: str) -> DataFrame:
+    """``rows`` with a ``day`` joined to ``partitions`` (``machine``, ``day``, ...), whose key columns are left out."""
+    named = broadcast_if_small(partitions.withColumnsRenamed({"machine": "_machine", "day": "_day"}))
+    same = F.col("machine").eqNullSafe(F.col("_machine")) & F.col("day").eqNullSafe(F.col("_day"))
+    return rows.join(named, same, how).drop("_machine", "_day")
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """Current rows with their ``day`` and ``file``; None if nothing was published."""
+    log = _runs(spark, root)
+    if log is None:
+        return None
+    runs = log.collect()  # one row per write
+    emptied = [name for run in runs for name in run["emptied"] or []]
+    files = spark.read.schema(f"{POINTS}, run string").parquet(f"{root}/data")
+    # conditions on folder and file names alone, so that replaced files are never opened
+    files = files.where(F.col("run").isin([run["run"] for run in runs]) & ~F.col("_metadata.file_name").isin(emptied))
+    rows = files.select(*COLUMNS, F.to_date("ts").alias("day"), F.col("_metadata.file_name").alias("file"), "run")
+    if all(run["emptied"] is None for run in runs):
+        return rows.drop("run")
+    versions = F.broadcast(log.select("run", "version"))
+    replaced = spark.read.schema("machine string, day date, run string").parquet(f"{root}/replaced")
+    since = replaced.join(versions, "run").groupBy("machine", "day").agg(F.max("version").alias("since"))
+    current = _in_partitions(rows.join(versions, "run"), since, "left").where("since IS NULL OR version >= since")
+    return current.select(*COLUMNS, "day", "file")
 
 
 def read_points(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the store as of now; later writes and compactions don't disturb a reader."""
-    runs = _runs(spark, root)
-    if not runs:
-        return spark.createDataFrame([], STORED).select(*COLUMNS)
-    files = spark.read.schema(f"{STORED}, run string").parquet(f"{root.rstrip('/')}/data")
-    return files.where(_visible(runs)).select(*COLUMNS)
+    rows = _stored(spark, root.rstrip("/"))
+    return spark.createDataFrame([], POINTS) if rows is None else rows.select(*COLUMNS)
 
 
 def compact_store(spark: SparkSession, root: str) -> DataFrame:
@@ -84,14 +106,18 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
 
     The store view is the same before, during and after; a second run finds nothing.
     """
-    points = read_points(spark, root)
-    lost = materialize(lost_rows(points))
-    # one entry per machine, as many dates as partitions were rewritten
-    dates = lost.groupBy("machine").agg(F.sort_array(F.collect_list("day")).alias("dates")).collect()
-    if dates:
-        keys = lost.select("machine", F.col("day").alias("date"))
-        changed = points.withColumn("date", F.to_date("ts")).join(broadcast_if_small(keys), ["machine", "date"], "left_semi")
-        _write_run(store_view(changed), root, [(row["machine"], row["dates"]) for row in dates])
+    root = root.rstrip("/")
+    rows = _stored(spark, root)
+    lost = materialize(lost_rows(read_points(spark, root) if rows is None else rows))
+    n = lost.agg(F.sum("rows_before")).first()[0]
+    if n:
+        partitions = lost.select("machine", "day")
+        held = rows.select("file", "machine", "day").distinct()
+        held = _in_partitions(held, partitions.withColumn("lost", F.lit(True)), "left")
+        emptied = held.groupBy("file").agg(F.count_if(F.col("lost").isNull()).alias("kept")).where("kept = 0")
+        names = [name for (name,) in emptied.select("file").collect()]  # one for many thousand points at most
+        # the view is taken inside the parts, so the rows are shuffled once
+        _write_run(store_view(_in_files(_in_partitions(rows, partitions, "left_semi"), n)), root, partitions, names)
     return lost
 
 

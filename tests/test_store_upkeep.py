@@ -50,6 +50,30 @@ def test_compaction_keeps_the_store_view(spark, odd, scratch, monkeypatch):
     assert rows(C.read_points(spark, scratch)) == rows(store_view(points.unionByName(new)))
 
 
+def test_files_follow_the_points_not_the_partitions(spark, scratch):
+    # made-up points: 40 machines on 30 days, two an hour apart each day; one of them is rewritten for the first machine
+    t0, late = dt.datetime(2018, 3, 1), dt.datetime(2018, 5, 1)
+    points = [(f"m{m:02}", "a", t0 + dt.timedelta(days=d, hours=h), 1.0, t0) for m in range(40) for d in range(30) for h in (0, 1)]
+    points += [("m00", "a", t0 + dt.timedelta(days=d), 2.0, late) for d in range(30)]
+    C.append_points(spark.createDataFrame(points, C.POINTS), scratch)
+    (first,) = C.read_points(spark, scratch).inputFiles()
+    assert C.compact_store(spark, scratch).count() == 30
+    # only the partitions of the first machine were written again
+    (written,) = {f for f in C.read_points(spark, scratch).inputFiles() if "/data/" in f} - {first}
+    assert spark.read.parquet(written).groupBy("machine").count().collect() == [("m00", 60)]
+    assert C.read_points(spark, scratch).count() == 2400
+
+
+def test_files_without_a_current_row_are_not_read(spark, scratch):
+    t0 = dt.datetime(2018, 3, 1)
+    point = spark.createDataFrame([("m", "a", t0, 1.0, t0)] * 3, C.POINTS)
+    C.append_points(point, scratch)
+    C.compact_store(spark, scratch)
+    held = C._stored(spark, scratch).select("file").distinct().collect()
+    log = spark.read.parquet(f"{scratch}/published").orderBy("version").collect()
+    assert len(held) == 1 and [r.emptied and len(r.emptied) for r in log] == [None, 1] and held[0].file not in log[1].emptied
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_changed_medians_against_sql(spark, request, which):
     base = request.getfixturevalue(which)
