@@ -18,7 +18,7 @@ from fleetlens.operators.lineage import materialize
 from fleetlens.operators.store import append_new_points, store_view, usable, write_points
 from fleetlens.plans.fill_rate import (
     FILL_LEVEL_MEDIAN_SIGNAL, FILL_LEVEL_SIGNAL, FILL_RATE_CONDITIONS, PULSE_MEDIAN_SIGNAL, anchor_bounds,
-    collector_intervals, fill_level, fill_rate_machines, rolling_median,
+    collector_intervals, fill_level, fill_rate_machines, levels_of, rolling_median,
 )
 from fleetlens.plans.profiles import BAND_HIGH, BAND_LOW, PULSE_COUNT, pair_readings
 from fleetlens.session import use_utc
@@ -41,26 +41,38 @@ def pulse_points(points: DataFrame, as_of, days_back: int) -> DataFrame:
 
 def fill_level_medians(points: DataFrame, as_of, days_back: int) -> DataFrame:
     """24-hour medians every 6 hours of the levels of both sensor pairs taken as one series."""
+    return _level_medians(fill_level(points, as_of, days_back), as_of, days_back)
+
+
+def _level_medians(levels: DataFrame, as_of, days_back: int) -> DataFrame:
     first, last = anchor_bounds(as_of, days_back)
-    levels = fill_level(points, as_of, days_back).select("machine", "ts", F.col("level").alias("value"))
-    return rolling_median(levels, ["machine"], first, last).select(
+    series = levels.select("machine", "ts", F.col("level").alias("value"))
+    return rolling_median(series, ["machine"], first, last).select(
         "machine", "anchor", F.col("median").alias("median_level"), F.col("n_points").alias("n_levels"), "n_hours")
 
 
 def pulse_count_medians(points: DataFrame, as_of, days_back: int) -> DataFrame:
     """24-hour medians every 6 hours of the pulse count, interpolated at the times of the fill level first."""
+    return _pulse_medians(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back), as_of, days_back)
+
+
+def _pulse_medians(levels: DataFrame, pulses: DataFrame, as_of, days_back: int) -> DataFrame:
     first, last = anchor_bounds(as_of, days_back)
-    counts = pulse_counts_at_levels(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back), ["machine"])
+    counts = pulse_counts_at_levels(levels, pulses, ["machine"])
     return rolling_median(counts, ["machine"], first, last).select(
         "machine", "anchor", F.col("median").alias("median_pulses"), F.col("n_points").alias("n_times"), "n_hours")
 
 
 def level_and_pulses(points: DataFrame, as_of, days_back: int) -> DataFrame:
     """Anchors that have both medians, the pulse count in giga-pulses (``gp``)."""
-    levels = fill_level_medians(points, as_of, days_back).select("machine", "anchor", "median_level")
-    pulses = pulse_count_medians(points, as_of, days_back).select(
+    return _both_medians(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back), as_of, days_back)
+
+
+def _both_medians(levels: DataFrame, pulses: DataFrame, as_of, days_back: int) -> DataFrame:
+    level_medians = _level_medians(levels, as_of, days_back).select("machine", "anchor", "median_level")
+    pulse_medians = _pulse_medians(levels, pulses, as_of, days_back).select(
         "machine", "anchor", (F.col("median_pulses") * 1e-9).alias("gp"))
-    return levels.join(pulses, ["machine", "anchor"])
+    return level_medians.join(pulse_medians, ["machine", "anchor"])
 
 
 def bucket_full_forecast(medians: DataFrame, swaps: DataFrame, machines: DataFrame, as_of,
@@ -111,14 +123,21 @@ def fill_rate_diagnosis(points: DataFrame, swaps: DataFrame, machines: DataFrame
     ``status`` is ``no_temperatures``, ``out_of_band``, ``no_pulse_count``, ``no_median``, ``no_median_since_swap``,
     ``no_rate`` or ``ok``.
     """
-    readings = pair_readings(points.where(_in_range(as_of, days_back))).where("bot IS NOT NULL AND top IS NOT NULL")
+    return diagnosis_and_forecast(points, swaps, machines, as_of, days_back)[0]
+
+
+def diagnosis_and_forecast(points: DataFrame, swaps: DataFrame, machines: DataFrame, as_of,
+                           days_back: int = DAYS_BACK) -> tuple[DataFrame, DataFrame]:
+    """:func:`fill_rate_diagnosis` and :func:`bucket_full_forecast` from one reading of the points."""
+    readings = materialize(pair_readings(points.where(_in_range(as_of, days_back))).where("bot IS NOT NULL AND top IS NOT NULL"))
+    counts = materialize(pulse_points(points, as_of, days_back))
     in_band = (F.col("bot") > BAND_LOW) & (F.col("bot") < BAND_HIGH)
     temperatures = readings.groupBy("machine").agg(
         F.lit(True).alias("readings"), F.max(F.when(in_band, F.col("ts"))).alias("last_level_ts"))
-    pulses = pulse_points(points, as_of, days_back).groupBy("machine").agg(F.max("ts").alias("last_pulse_ts"))
-    medians = materialize(level_and_pulses(points, as_of, days_back))
-    forecast = bucket_full_forecast(medians, swaps, machines, as_of, days_back).select(
-        "machine", F.lit(True).alias("forecast"), "fill_rate")
+    pulses = counts.groupBy("machine").agg(F.max("ts").alias("last_pulse_ts"))
+    medians = materialize(_both_medians(levels_of(readings), counts, as_of, days_back))
+    full = materialize(bucket_full_forecast(medians, swaps, machines, as_of, days_back))
+    forecast = full.select("machine", F.lit(True).alias("forecast"), "fill_rate")
     stages = fill_rate_machines(machines).select(F.col("machine_nr").alias("machine"))
     for stage in (temperatures, pulses, medians.groupBy("machine").agg(F.lit(True).alias("medians")), forecast):
         stages = stages.join(stage, "machine", "left")
@@ -126,7 +145,7 @@ def fill_rate_diagnosis(points: DataFrame, swaps: DataFrame, machines: DataFrame
     for column, missing in (("last_level_ts", "out_of_band"), ("last_pulse_ts", "no_pulse_count"),
                             ("medians", "no_median"), ("forecast", "no_median_since_swap"), ("fill_rate", "no_rate")):
         status = status.when(F.col(column).isNull(), missing)
-    return stages.select("machine", status.otherwise("ok").alias("status"), "last_level_ts", "last_pulse_ts")
+    return stages.select("machine", status.otherwise("ok").alias("status"), "last_level_ts", "last_pulse_ts"), full
 
 
 # ---------------------------------------------------------------- runs

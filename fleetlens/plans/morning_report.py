@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timegrid import lit_ts
 from fleetlens.operators.store import store_view, usable
 from fleetlens.operators.upsert import write_version
-from fleetlens.plans.bucket_forecast import AS_OF, DAYS_BACK, run_bucket_full_forecast, run_fill_rate_diagnosis
+from fleetlens.plans.bucket_forecast import AS_OF, DAYS_BACK, diagnosis_and_forecast
 from fleetlens.plans.intake import run_file_intake_manifest
 from fleetlens.plans.retention import run_data_age_check
 from fleetlens.session import use_utc
@@ -35,10 +35,11 @@ def run_fleet_morning_report(spark: SparkSession, base: str, as_of=AS_OF, days_b
     machines = read_table(spark, base, "machines").select(F.col("machine_nr").alias("machine"), F.concat(F.lit("s"), "source_nr").alias("database"))
     old = run_data_age_check(spark, base, as_of).where("status = 'warn'").groupBy("database").agg(F.count("*").alias("n_old_batches"))
     missing = run_file_intake_manifest(spark, base).groupBy("machine").agg(F.count_distinct("path").alias("n_missing_files"))
-    status = run_fill_rate_diagnosis(spark, base, as_of, days_back).select("machine", F.col("status").alias("fill_status"))
-    forecast = run_bucket_full_forecast(spark, base, as_of, days_back).select("machine", "days_left")
+    points, swaps = read_all_points(spark, base), read_table(spark, base, "swap_events")
+    status, forecast = diagnosis_and_forecast(points, swaps, read_table(spark, base, "machines"), as_of, days_back)
     report = machines.join(old, "database", "left")
-    for part in (signal_activity(read_all_points(spark, base), as_of), status, forecast, missing):
+    for part in (signal_activity(points, as_of), status.select("machine", F.col("status").alias("fill_status")),
+                 forecast.select("machine", "days_left"), missing):
         report = report.join(part, "machine", "left")
     count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     report = report.select("machine", "last_ts", count("n_silent"), "fill_status", "days_left", count("n_old_batches"), count("n_missing_files"))

@@ -1,6 +1,7 @@
 import pytest
 
 from fleetlens.operators.upsert import latest_version
+from fleetlens.plans import bucket_forecast
 from fleetlens.plans import morning_report as M
 from fleetlens.plans.bucket_forecast import run_bucket_full_forecast, run_fill_rate_diagnosis
 from fleetlens.sources.tables import read_all_points, read_table
@@ -30,3 +31,11 @@ def test_report_has_every_machine_once(spark, sf01, scratch):
         assert (row.fill_status, row.days_left) == (status.get(machine), left.get(machine))
         assert row.n_missing_files == missing.get(machine, 0)
     assert sum(r.n_old_batches for r in rows.values()) > 0 and sum(r.n_silent for r in rows.values()) > 0
+
+
+def test_report_computes_each_median_series_once(spark, sf001, monkeypatch):
+    series = []
+    rolling_median = bucket_forecast.rolling_median
+    monkeypatch.setattr(bucket_forecast, "rolling_median", lambda *args: series.append(args) or rolling_median(*args))
+    assert M.run_fleet_morning_report(spark, sf001).count() == read_table(spark, sf001, "machines").count()
+    assert len(series) == 2  # fill levels and pulse counts
