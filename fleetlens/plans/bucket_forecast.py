@@ -93,7 +93,8 @@ def bucket_full_forecast(medians: DataFrame, swaps: DataFrame, machines: DataFra
     ).groupBy("machine", "collector", "gp").agg(
         F.min("anchor").alias("anchor"), F.min_by("median_level", "anchor").alias("level"))
     newest = F.max_by("gp", "anchor").over(Window.partitionBy("machine"))
-    series = series.withColumn("gp_now", newest)
+    # in a fixed order, since the last digits of the slopes depend on it
+    series = series.withColumn("gp_now", newest).sortWithinPartitions("machine", "collector", "gp")
 
     windows = sorted(FILL_RATE_CONDITIONS, reverse=True)
     sums = []
