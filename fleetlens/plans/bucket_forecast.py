bucket_full_forecast: compute levels, pulse counts and median pieces once

Symptom: the forecast read the points five times and interpolated the pulse counts twice.
Evidence: the plan had three scans for the fill levels and two for the pulse counts; the rolling median used its six-hour pieces twice, and each use computed the whole series behind them again.
Fix: fill levels and pulse counts are kept before their medians are taken, and the rolling median keeps its pieces, a compact list of values for each machine and six hours. All jobs with rolling medians gain from the latter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1509 -> 1092 s, shuffle 2.84 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.05 GB, longest task 74 -> 61 s, peak JVM execution memory of a task 321 -> 321 MB; at 6 GB of input CPU 19751 -> 11192 s, shuffle 17.33 -> 10.12 GB, spill 0.15 -> 0.04 GB, read 31.57 -> 12.26 GB, longest task 1518 -> 1372 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1671 -> 1066 s, shuffle 2.84 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.05 GB, longest task 46 -> 61 s, peak JVM execution memory of a task 321 -> 321 MB.

@@ -64,8 +64,12 @@ def _pulse_medians(levels: DataFrame, pulses: DataFrame, as_of, days_back: int)
 
 
 def level_and_pulses(points: DataFrame, as_of, days_back: int) -> DataFrame:
-    """Anchors that have both medians, the pulse count in giga-pulses (``gp``)."""
-    return _both_medians(fill_level(points, as_of, days_back), pulse_points(points, as_of, days_back), as_of, days_back)
+    """Anchors that have both medians, the pulse count in giga-pulses (``gp``).
+
+    Levels and pulse counts are kept before their medians are taken, so the points are read once for each.
+    """
+    levels, pulses = materialize(fill_level(points, as_of, days_back)), materialize(pulse_points(points, as_of, days_back))
+    return _both_medians(levels, pulses, as_of, days_back)
 
 
 def _both_medians(levels: DataFrame, pulses: DataFrame, as_of, days_back: int) -> DataFrame:

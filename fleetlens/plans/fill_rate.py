@@ -142,11 +142,12 @@ def rolling_median(series: DataFrame, keys: list[str], first: Column, last: Colu
     ts_us = F.unix_micros("ts")
     grid = F.floor(ts_us / G_US)
     past = ts_us - grid * G_US
-    pieces = series.select(
+    # kept, since they are read twice: for the bounds of the windows and for the values between those
+    pieces = materialize(series.select(
         *keys, "value", hour_of("ts").alias("_hour"), F.when(past == 0, grid - 1).otherwise(grid).alias("_piece"),
         ((past > 0) & (past < SECOND_US)).alias("_apart"),
     ).groupBy(*keys, "_piece", "_apart").agg(
-        F.sort_array(F.collect_list("value")).alias("_values"), F.collect_set("_hour").alias("_hours"))
+        F.sort_array(F.collect_list("value")).alias("_values"), F.collect_set("_hour").alias("_hours")))
     # last anchor whose window holds the piece
     reach = (F.col("_piece") + F.when(F.col("_apart"), 3).otherwise(4)) * G_US
     n = F.size("_values")

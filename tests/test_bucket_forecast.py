@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.store import append_new_points, read_store
 from fleetlens.plans import bucket_forecast as B
 from fleetlens.plans import sensitivities as S
+from fleetlens.sources.tables import read_all_points
 from tests.oracle import assert_close
 
 CASES = {
@@ -40,6 +41,11 @@ def test_counts_between_days(spark):
     assert got == {("m", 2): 100.0, ("m", 3): 200.0, ("m", 4): 300.0, ("m", 9): 300.0}
 
 
+def test_medians_come_from_series_read_once(spark, sf001):
+    medians = B.level_and_pulses(read_all_points(spark, sf001), B.AS_OF, B.DAYS_BACK)
+    assert "parquet" not in medians._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_machine_equals_its_part_of_the_fleet(spark, sf01):
     fleet = S.run_sensitivities_with_history(spark, sf01).toPandas()
     machine = fleet["machine"].min()
