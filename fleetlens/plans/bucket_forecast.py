fleet_morning_report: leave points that cannot matter out of the store view

Symptom: to find each machine's latest point and its silent signals, the report shuffled the whole history of every signal.
Evidence: 6.5 million of 6.6 million points went through the store view for this part, 169 MB of the 325 MB that the report shuffled. The temperatures and pulse counts read before already show a late point for most machines.
Fix: points that are older than both that known time of their machine and the week in which silence is looked for are dropped in the scan, by a join with one broadcast row for each machine. Machines without a known time keep their whole history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1956 -> 1600 s, shuffle 3.79 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 59 -> 98 s, peak JVM execution memory of a task 570 -> 321 MB; at 6 GB of input CPU 22156 -> 11899 s, shuffle 24.07 -> 12.89 GB, spill 0.14 -> 0.04 GB, read 19.59 -> 19.59 GB, longest task 1175 -> 991 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1950 -> 1421 s, shuffle 3.79 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 50 -> 59 s, peak JVM execution memory of a task 570 -> 321 MB.

@@ -132,8 +132,11 @@ def fill_rate_diagnosis(points: DataFrame, swaps: DataFrame, machines: DataFrame
 
 
 def diagnosis_and_forecast(points: DataFrame, swaps: DataFrame, machines: DataFrame, as_of,
-                           days_back: int = DAYS_BACK) -> tuple[DataFrame, DataFrame]:
-    """:func:`fill_rate_diagnosis` and :func:`bucket_full_forecast` from one reading of the points."""
+                           days_back: int = DAYS_BACK) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """:func:`fill_rate_diagnosis` and :func:`bucket_full_forecast` from one reading of the points.
+
+    The third table has the latest ``ts`` of each machine among the temperatures and pulse counts that were read.
+    """
     readings = materialize(pair_readings(points.where(_in_range(as_of, days_back))).where("bot IS NOT NULL AND top IS NOT NULL"))
     counts = materialize(pulse_points(points, as_of, days_back))
     in_band = (F.col("bot") > BAND_LOW) & (F.col("bot") < BAND_HIGH)
@@ -142,6 +145,7 @@ def diagnosis_and_forecast(points: DataFrame, swaps: DataFrame, machines: DataFr
     pulses = counts.groupBy("machine").agg(F.max("ts").alias("last_pulse_ts"))
     medians = materialize(_both_medians(levels_of(readings), counts, as_of, days_back))
     full = materialize(bucket_full_forecast(medians, swaps, machines, as_of, days_back))
+    seen = readings.select("machine", "ts").unionByName(counts.select("machine", "ts")).groupBy("machine").agg(F.max("ts").alias("ts"))
     forecast = full.select("machine", F.lit(True).alias("forecast"), "fill_rate")
     stages = fill_rate_machines(machines).select(F.col("machine_nr").alias("machine"))
     for stage in (temperatures, pulses, medians.groupBy("machine").agg(F.lit(True).alias("medians")), forecast):
@@ -150,7 +154,7 @@ def diagnosis_and_forecast(points: DataFrame, swaps: DataFrame, machines: DataFr
     for column, missing in (("last_level_ts", "out_of_band"), ("last_pulse_ts", "no_pulse_count"),
                             ("medians", "no_median"), ("forecast", "no_median_since_swap"), ("fill_rate", "no_rate")):
         status = status.when(F.col(column).isNull(), missing)
-    return stages.select("machine", status.otherwise("ok").alias("status"), "last_level_ts", "last_pulse_ts"), full
+    return stages.select("machine", status.otherwise("ok").alias("status"), "last_level_ts", "last_pulse_ts"), full, seen
 
 
 # ---------------------------------------------------------------- runs

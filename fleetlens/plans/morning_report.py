@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timegrid import lit_ts
+from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.lineage import materialize
 from fleetlens.operators.store import store_view, usable
 from fleetlens.operators.upsert import write_version
 from fleetlens.plans.bucket_forecast import AS_OF, DAYS_BACK, diagnosis_and_forecast
@@ -18,9 +20,18 @@ from fleetlens.sources.tables import read_all_points, read_table
 SILENT_AFTER, SEEN_WITHIN = "interval 1 day", "interval 8 days"
 
 
-def signal_activity(points: DataFrame, as_of) -> DataFrame:
-    """Per machine, the latest point up to ``as_of`` (``last_ts``) and the number of signals fallen silent."""
-    last = usable(store_view(points.where(F.col("ts") <= lit_ts(as_of)))).groupBy("machine", "signal").agg(F.max("ts").alias("ts"))
+def signal_activity(points: DataFrame, as_of, seen: DataFrame | None = None) -> DataFrame:
+    """Per machine, the latest point up to ``as_of`` (``last_ts``) and the number of signals fallen silent.
+
+    ``seen`` may name a time ``ts`` up to ``as_of`` at which a machine is known to have a usable point.  Points that are
+    older than both that time and the week in question change nothing, so they are left out before the shuffle.
+    """
+    points = points.where(F.col("ts") <= lit_ts(as_of))
+    if seen is not None:
+        known = broadcast_if_small(seen.select("machine", F.col("ts").alias("_seen")))
+        needed = F.col("_seen").isNull() | (F.col("ts") >= F.least("_seen", lit_ts(as_of) - F.expr(SEEN_WITHIN)))
+        points = points.join(known, "machine", "left").where(needed).drop("_seen")
+    last = usable(store_view(points)).groupBy("machine", "signal").agg(F.max("ts").alias("ts"))
     silent = (F.col("ts") > lit_ts(as_of) - F.expr(SEEN_WITHIN)) & (F.col("ts") <= lit_ts(as_of) - F.expr(SILENT_AFTER))
     return last.groupBy("machine").agg(F.max("ts").alias("last_ts"), F.count_if(silent).alias("n_silent"))
 
@@ -36,9 +47,9 @@ def run_fleet_morning_report(spark: SparkSession, base: str, as_of=AS_OF, days_b
     old = run_data_age_check(spark, base, as_of).where("status = 'warn'").groupBy("database").agg(F.count("*").alias("n_old_batches"))
     missing = run_file_intake_manifest(spark, base).groupBy("machine").agg(F.count_distinct("path").alias("n_missing_files"))
     points, swaps = read_all_points(spark, base), read_table(spark, base, "swap_events")
-    status, forecast = diagnosis_and_forecast(points, swaps, read_table(spark, base, "machines"), as_of, days_back)
+    status, forecast, seen = diagnosis_and_forecast(points, swaps, read_table(spark, base, "machines"), as_of, days_back)
     report = machines.join(old, "database", "left")
-    for part in (signal_activity(points, as_of), status.select("machine", F.col("status").alias("fill_status")),
+    for part in (signal_activity(points, as_of, materialize(seen)), status.select("machine", F.col("status").alias("fill_status")),
                  forecast.select("machine", "days_left"), missing):
         report = report.join(part, "machine", "left")
     count = lambda name: F.coalesce(name, F.lit(0)).alias(name)

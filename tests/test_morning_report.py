@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from fleetlens.operators.upsert import latest_version
@@ -14,6 +16,25 @@ def test_signal_activity_against_sql(spark, request, which):
     assert_same(M.signal_activity(read_all_points(spark, base), M.AS_OF), base, M.SIGNAL_ACTIVITY_SQL)
 
 
+def test_activity_needs_no_points_before_those_known(spark, monkeypatch):
+    """With known times the result is the same, from fewer points; a later write without a value hides a point."""
+    def at(month, day):
+        return dt.datetime(2018, month, day)
+
+    rows = [("m", "a", at(4, 11), 1.0, 1), ("m", "a", at(4, 11), 1.0, 1), ("m", "b", at(4, 9), 1.0, 1), ("m", "b", at(3, 2), 1.0, 1),
+            ("m", "c", at(3, 2), 1.0, 1), ("old", "a", at(3, 5), 1.0, 1), ("old", "a", at(3, 7), 1.0, 1), ("old", "a", at(3, 7), None, 2),
+            ("old", "b", at(3, 1), 1.0, 1), ("new", "a", at(3, 1), 1.0, 1), ("new", "a", at(4, 20), 1.0, 1), (None, "a", at(3, 1), 1.0, 1)]
+    points = spark.createDataFrame([(*row[:4], at(5, row[4])) for row in rows],
+                                   "machine string, signal string, ts timestamp, value double, written_at timestamp")
+    seen = spark.createDataFrame([("m", at(4, 11)), ("old", at(3, 5))], "machine string, ts timestamp")
+    viewed, view = [], M.store_view
+    monkeypatch.setattr(M, "store_view", lambda points: viewed.append(points.count()) or view(points))
+    results = [sorted(M.signal_activity(points, M.AS_OF, *known).collect(), key=str) for known in ((), (seen,))]
+    assert results[0] == results[1]
+    assert {tuple(r) for r in results[1]} == {("m", at(4, 11), 2), ("old", at(3, 5), 0), ("new", at(3, 1), 0), (None, at(3, 1), 0)}
+    assert viewed == [11, 8]
+
+
 def test_report_has_every_machine_once(spark, sf01, scratch):
     rows = {r.machine: r for r in M.run_fleet_morning_report(spark, sf01, table_root=scratch).collect()}
     machines = {r.machine_nr: r.source_nr for r in read_table(spark, sf01, "machines").collect()}
