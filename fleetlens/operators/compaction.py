@@ -28,13 +28,14 @@ POINTS = "machine string, signal string, ts timestamp, value double, written_at
 COLUMNS = ["machine", "signal", "ts", "value", "written_at"]
 
 
-def lost_rows(points: DataFrame) -> DataFrame:
+def lost_rows(points: DataFrame, n: int | None = None) -> DataFrame:
     """Partitions (machine, UTC day) whose rows the store view doesn't keep in full, with the reasons.
 
     ``repeats`` counts rows beyond the first of equal ones, ``replaced`` distinct rows that a later write has replaced.
-    The rows are shuffled once, by point, which serves the first two of the three aggregates.
+    The rows are shuffled once, by point, which serves the first two of the three aggregates.  ``n`` is the number of
+    ``points``, which are counted if it is missing.
     """
-    rows = dealt_out(points.select(*COLUMNS), *KEY)
+    rows = dealt_out(points.select(*COLUMNS), *KEY, n=n)
     writes = rows.groupBy(*COLUMNS).agg(F.count("*").alias("n"))
     keys = writes.groupBy("machine", "signal", "ts").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
     days = keys.groupBy("machine", F.to_date("ts").alias("day")).agg(
@@ -108,16 +109,21 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
     """
     root = root.rstrip("/")
     rows = _stored(spark, root)
-    lost = materialize(lost_rows(read_points(spark, root) if rows is None else rows))
+    if rows is None:
+        return materialize(lost_rows(read_points(spark, root)))
+    held = materialize(rows.groupBy("file", "machine", "day").agg(F.count("*").alias("n")))
+    lost = materialize(lost_rows(rows, held.agg(F.sum("n")).first()[0] or 0))
     n = lost.agg(F.sum("rows_before")).first()[0]
     if n:
         partitions = lost.select("machine", "day")
-        held = rows.select("file", "machine", "day").distinct()
-        held = _in_partitions(held, partitions.withColumn("lost", F.lit(True)), "left")
-        emptied = held.groupBy("file").agg(F.count_if(F.col("lost").isNull()).alias("kept")).where("kept = 0")
-        names = [name for (name,) in emptied.select("file").collect()]  # one for many thousand points at most
+        files = _in_partitions(held, partitions.withColumn("lost", F.lit(True)), "left").groupBy("file").agg(
+            F.count("lost").alias("lost"), F.count_if(F.col("lost").isNull()).alias("kept")
+        ).where("lost = 0 OR kept = 0").collect()  # one for many thousand points at most
+        emptied = [file["file"] for file in files if file["kept"] == 0]
+        untouched = [file["file"] for file in files if file["lost"] == 0]
+        changed = _in_partitions(rows.where(~F.col("file").isin(untouched)), partitions, "left_semi")
         # the view is taken inside the parts, so the rows are shuffled once
-        _write_run(store_view(_in_files(_in_partitions(rows, partitions, "left_semi"), n)), root, partitions, names)
+        _write_run(store_view(_in_files(changed, n)), root, partitions, emptied)
     return lost
 
 
